@@ -70,17 +70,26 @@ def max_population_frequency(records: DataFrame) -> DataFrame:
     )
 
 
-def variant_calls(vcf: V.VcfInput, aaf: float = 0.2, extra: dict | None = None) -> DataFrame:
+def variant_calls(
+    vcf: V.VcfInput, aaf: float = 0.2, extra: dict | None = None, carriers_only: bool = False
+) -> DataFrame:
     """Every well-formed record of a valid file as a normalised first-sample call:
     file_name, line_no, the key, the report's call columns and
     splitFromMultiAllelic.  Decoded straight from the record text, so only the
     first sample column is ever parsed.  ``extra`` maps further output names to
-    expressions over the record's ``fields``, evaluated in the same pass."""
+    expressions over the record's ``fields``, evaluated in the same pass.
+
+    With ``carriers_only`` the re-called carrier test runs on the decoded
+    sample text itself, so Spark applies it right after the scan, before the
+    per-file header join; a file with no sample never has a carrier."""
     extra = extra or {}
     recs = V.well_formed_records(vcf)
     if extra:
         recs = recs.select("*", *[expr.alias(name) for name, expr in extra.items()])
     typed = V.record_fields(recs, keep=list(extra))
+    if carriers_only:
+        raw_vaf = C.variant_allele_fraction("_ad_raw")
+        typed = typed.where(C.is_recalled_carrier(raw_vaf, "_calls", aaf) & F.col("_has_sample"))
     keyed = typed.select(
         "file_name",
         "line_no",
@@ -138,7 +147,7 @@ def carrier_calls(
 ) -> DataFrame:
     """First-sample carrier calls of valid files with the report's call columns,
     limited to ``chromosomes`` when given."""
-    calls = keep_carriers(variant_calls(vcf, aaf, extra), aaf)
+    calls = keep_carriers(variant_calls(vcf, aaf, extra, carriers_only=True))
     if chromosomes is not None:
         calls = restrict_to_chromosomes(calls, chromosomes)
     return calls.select("file_name", "line_no", *KEY, *CALL_COLUMNS, *(extra or {}).keys())

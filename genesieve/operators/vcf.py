@@ -249,7 +249,10 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
     no large expression is repeated inside another (which would both re-run it
     per row and overflow the generated code).  Columns: file_name, line_no,
     ``keep``, contigName, pos, reference, alternateAlleles, qual, filters,
-    INFO_gnomad_3_1_1_AF, biospecimen_id, calls, ad, dp."""
+    INFO_gnomad_3_1_1_AF, biospecimen_id, calls, ad, dp, and the first sample
+    column decoded regardless of the header (``_calls``, ``_ad_raw``,
+    ``_dp_raw``) with ``_has_sample``, for tests that must not depend on the
+    per-file header."""
     keep = list(keep)
     f = F.col("fields")
     s1 = records.select(
@@ -264,7 +267,8 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
         F.get(f, 6).alias("_filter"),
         C.info_value(F.get(f, 7), FREQUENCY_KEY).alias("_af_text"),
         F.split(F.get(f, 8), ":").alias("_fmt"),
-        F.split(F.when(F.size("sample_names") > 0, F.get(f, FIXED_FIELDS)), ":").alias("_s0"),
+        F.split(F.get(f, FIXED_FIELDS), ":").alias("_s0"),
+        (F.size("sample_names") > 0).alias("_has_sample"),
         F.get(F.col("sample_names"), 0).alias("biospecimen_id"),
     )
     s2 = s1.select(
@@ -280,7 +284,32 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
         return F.get(F.col("_s0"), F.col(idx) - 1)
 
     s3 = s2.select("*", sub("_gi").alias("_gt"), sub("_ai").alias("_ad"), sub("_di").alias("_dp"))
-    return s3.select(
+    # The decoded first sample comes out of a one-row generator.  Filters on
+    # the decoded values (the carrier test) are then evaluated on those values
+    # instead of being pushed below and re-expanded into the text expressions
+    # once per reference, which would repeat the line splitting several times
+    # per row and overflow the generated code.
+    first = F.struct(
+        C.decode_calls("_gt").alias("_calls"),
+        C.decode_depths("_ad").alias("_ad_raw"),
+        C.decode_depth("_dp").alias("_dp_raw"),
+    )
+    s4 = s3.select(
+        "file_name",
+        "line_no",
+        *keep,
+        "contigName",
+        "pos",
+        "reference",
+        "_alt",
+        "_qual",
+        "_filter",
+        "_af_first",
+        "biospecimen_id",
+        "_has_sample",
+        F.inline(F.array(first)),
+    )
+    return s4.select(
         "file_name",
         "line_no",
         *keep,
@@ -295,9 +324,14 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
         F.when(F.col("_filter") != ".", F.split("_filter", ";")).alias("filters"),
         C.parse_decimal("_af_first").alias("INFO_gnomad_3_1_1_AF"),
         "biospecimen_id",
-        C.decode_calls("_gt").alias("calls"),
-        C.decode_depths("_ad").alias("ad"),
-        C.decode_depth("_dp").alias("dp"),
+        "_has_sample",
+        "_calls",
+        "_ad_raw",
+        "_dp_raw",
+        # A file whose header names no sample has no first-sample fields.
+        F.when(F.col("_has_sample"), F.col("_calls")).alias("calls"),
+        F.when(F.col("_has_sample"), F.col("_ad_raw")).alias("ad"),
+        F.when(F.col("_has_sample"), F.col("_dp_raw")).alias("dp"),
     )
 
 
