@@ -66,7 +66,7 @@ def sample_qc_summary(vcf: V.VcfInput, aaf: float = 0.2) -> DataFrame:
 def unannotated_calls(vcf: V.VcfInput, consequences: DataFrame, aaf: float = 0.2) -> DataFrame:
     """Per file: carrier calls with an alternate, and how many of them match no
     consequence at all or no canonical one (silent key mismatches)."""
-    calls = VR.keep_carriers(VR.variant_calls(vcf, aaf, carriers_only=True)).where(F.col("alternate").isNotNull())
+    calls = VR.variant_calls(vcf, aaf, carriers_only=True).where(F.col("alternate").isNotNull())
     canonical = F.coalesce(F.col("original_canonical").cast("boolean"), F.lit(False))
     keys = consequences.groupBy(*KEY).agg(F.max(canonical.cast("int")).alias("has_canonical"))
     joined = calls.select("file_name", *KEY).join(keys, KEY, "left")

@@ -147,7 +147,7 @@ def carrier_calls(
 ) -> DataFrame:
     """First-sample carrier calls of valid files with the report's call columns,
     limited to ``chromosomes`` when given."""
-    calls = keep_carriers(variant_calls(vcf, aaf, extra, carriers_only=True))
+    calls = variant_calls(vcf, aaf, extra, carriers_only=True)
     if chromosomes is not None:
         calls = restrict_to_chromosomes(calls, chromosomes)
     return calls.select("file_name", "line_no", *KEY, *CALL_COLUMNS, *(extra or {}).keys())

@@ -284,20 +284,12 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
         return F.get(F.col("_s0"), F.col(idx) - 1)
 
     s3 = s2.select("*", sub("_gi").alias("_gt"), sub("_ai").alias("_ad"), sub("_di").alias("_dp"))
-    # The decoded first sample comes out of a one-row generator.  Filters on
-    # the decoded values (the carrier test) are then evaluated on those values
-    # instead of being pushed below and re-expanded into the text expressions
-    # once per reference, which would repeat the line splitting several times
-    # per row and overflow the generated code.
-    first = F.struct(
-        C.decode_calls("_gt").alias("_calls"),
-        C.decode_depths("_ad").alias("_ad_raw"),
-        C.decode_depth("_dp").alias("_dp_raw"),
-    )
-    s4 = s3.select(
-        "file_name",
-        "line_no",
-        *keep,
+    # Every decoded value comes out of a one-row generator.  Filters on decoded
+    # values (the carrier test, and the not-NULL checks Spark infers from the
+    # key joins) are then evaluated on those values instead of being pushed
+    # below and re-expanded into the text expressions once per reference,
+    # which would split each line several times and overflow generated code.
+    decoded = F.struct(
         "contigName",
         "pos",
         "reference",
@@ -307,8 +299,11 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
         "_af_first",
         "biospecimen_id",
         "_has_sample",
-        F.inline(F.array(first)),
+        C.decode_calls("_gt").alias("_calls"),
+        C.decode_depths("_ad").alias("_ad_raw"),
+        C.decode_depth("_dp").alias("_dp_raw"),
     )
+    s4 = s3.select("file_name", "line_no", *keep, F.inline(F.array(decoded)))
     return s4.select(
         "file_name",
         "line_no",
