@@ -186,8 +186,10 @@ def is_benign(clin_sig) -> Column:
 
 
 def is_disease_mutation(variant_class) -> Column:
-    """HGMD classes 'DM' and 'DM?' (case-sensitive prefix)."""
-    return F.coalesce(_c(variant_class).startswith("DM"), F.lit(False))
+    """HGMD classes 'DM' and 'DM?' (case-sensitive prefix); NULL for a NULL
+    class, which a filter drops.  Left as a plain prefix test so that Parquet
+    applies it during the scan."""
+    return _c(variant_class).startswith("DM")
 
 
 def clean_gene_symbol(value) -> Column:
