@@ -380,3 +380,31 @@ def study_report_summary(spark, base_dir):
     latest = CO.latest_uploads(tables.vcf_files, vcf.status)
     report = CO.latest_upload_rows(P.filter_genome_wide(vcf, tables.annotations, BOTH_SOURCES), latest)
     return CO.study_report_summary(tables.vcf_files, vcf.status, report)
+
+
+# --- jobs that write -------------------------------------------------------
+
+
+def _job_dir(spark, name):
+    path = scratch_path(spark, name)
+    if path is None:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
+    return path
+
+
+def write_variant_report(spark, base_dir):
+    """Writes every genome-wide report under a fresh folder of the shared
+    checkpoint folder and lists them with their row counts."""
+    from genesieve.plans import jobs
+
+    out = _job_dir(spark, "reports")
+    written = jobs.run_genome_wide(spark, base_dir, out)
+    return written
+
+
+def ingest_vcf_table(spark, base_dir):
+    """Loads every valid VCF file into a chromosome-partitioned call table
+    under the shared checkpoint folder and returns the table."""
+    from genesieve.plans import jobs
+
+    return jobs.ingest_vcf_table(spark, base_dir, _job_dir(spark, "calls"))
