@@ -656,6 +656,40 @@ SELECT s.file_name, coalesce(a.n_records, 0) AS n_records, coalesce(a.n_multiall
 FROM file_status s LEFT JOIN agg a ON a.file_name = s.file_name WHERE s.status = 'valid'
 """
 
+SAMPLE_CONCORDANCE_PAIRS_SQL = _ctes() + """
+, sets AS (
+  SELECT DISTINCT file_name, concat_ws(':', chromosome, start::VARCHAR, reference, alternate) AS tok
+  FROM carriers WHERE alternate IS NOT NULL
+),
+sizes AS (SELECT file_name, count(*) AS n FROM sets GROUP BY file_name),
+shared AS (
+  SELECT a.file_name AS file_a, b.file_name AS file_b, count(*) AS shared
+  FROM sets a JOIN sets b ON a.tok = b.tok AND a.file_name < b.file_name GROUP BY ALL
+)
+SELECT s.file_a, s.file_b, s.shared, s.shared / (na.n + nb.n - s.shared) AS jaccard
+FROM shared s JOIN sizes na ON na.file_name = s.file_a JOIN sizes nb ON nb.file_name = s.file_b
+WHERE s.shared / (na.n + nb.n - s.shared) >= 5e-1
+"""
+
+SAMPLE_RELATEDNESS_COMPONENTS_SQL = _ctes().replace("WITH\n", "WITH RECURSIVE\n", 1) + """
+, rare_sets AS (
+  SELECT DISTINCT l.sample, concat_ws(':', c.chromosome, c.start::VARCHAR, c.reference, c.alternate) AS tok
+  FROM carriers c JOIN latest l ON l.file_name = c.file_name
+  WHERE c.alternate IS NOT NULL AND c.max_gnomad_topmed < 1e-3
+),
+links AS (
+  SELECT a.sample AS a, b.sample AS b FROM rare_sets a JOIN rare_sets b ON a.tok = b.tok AND a.sample < b.sample
+  GROUP BY ALL HAVING count(*) >= 3
+),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, r) AS (
+  SELECT DISTINCT sample, sample FROM latest
+  UNION
+  SELECT w.b, reach.r FROM reach JOIN both_ways w ON w.a = reach.node
+)
+SELECT node AS sample, min(r) AS component FROM reach GROUP BY node
+"""
+
 # Query name -> SQL stating its result.
 ORACLE_SQL: dict[str, str] = {
     "validate_vcf_files": VALIDATE_VCF_FILES_SQL,
@@ -713,4 +747,6 @@ ORACLE_SQL: dict[str, str] = {
     "study_report_summary": STUDY_REPORT_SUMMARY_SQL,
     "reupload_report_diff": REUPLOAD_REPORT_DIFF_SQL,
     "sample_qc_summary": SAMPLE_QC_SUMMARY_SQL,
+    "sample_concordance_pairs": SAMPLE_CONCORDANCE_PAIRS_SQL,
+    "sample_relatedness_components": SAMPLE_RELATEDNESS_COMPONENTS_SQL,
 }

@@ -17,6 +17,7 @@ from genesieve.operators import annotations as A
 from genesieve.operators import cohort as CO
 from genesieve.operators import prioritize as P
 from genesieve.operators import qc as Q
+from genesieve.operators import relatedness as RL
 from genesieve.operators import variants as VR
 from genesieve.operators import vcf as V
 from genesieve.plans import report as R
@@ -382,6 +383,24 @@ def study_report_summary(spark, base_dir):
     return CO.study_report_summary(tables.vcf_files, vcf.status, report)
 
 
+def sample_concordance_pairs(spark, base_dir):
+    tables, vcf = open_cohort(spark, base_dir)
+    carriers = VR.carrier_calls(vcf, A.annotated_chromosomes(tables.consequences))
+    return RL.sample_concordance_pairs(carriers)
+
+
+def sample_relatedness_components(spark, base_dir):
+    _, _, latest, calls = _cohort_calls(spark, base_dir)
+    return RL.sample_relatedness_components(calls, latest)
+
+
+def pathogenicity_classifier(spark, base_dir):
+    from genesieve.operators import classifier as CL
+
+    t = _annotations(spark, base_dir)
+    return CL.pathogenicity_scores(t.clinvar, t.dbnsfp, t.consequences)
+
+
 # --- jobs that write -------------------------------------------------------
 
 
