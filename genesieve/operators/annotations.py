@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genesieve.functions import columns as C
+from genesieve.session import bounded_broadcast
 from genesieve.model import CLINVAR_COLUMNS, CONSEQUENCE_COLUMNS, HGMD_COLUMNS, KEY, SCORE_COLUMNS
 
 # Most rows of distinct panel symbols broadcast to every task.  A panel is a
@@ -72,13 +73,6 @@ def read_gene_panels(gene_panels: DataFrame) -> DataFrame:
     return gene_panels.select("panel_name", "line_no", C.clean_gene_symbol("value").alias("symbol"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (checked
-    with a bounded count); otherwise unchanged, so the join shuffles instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def panel_symbols(gene_panels: DataFrame, broadcast_rows: int = PANEL_BROADCAST_ROWS) -> DataFrame:
     """Distinct (panel_name, symbol) pairs, broadcast when of bounded size."""
     distinct = read_gene_panels(gene_panels).select("panel_name", "symbol").distinct()

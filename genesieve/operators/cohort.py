@@ -169,11 +169,21 @@ def top_burden_genes(burden: DataFrame, k: int = 20) -> DataFrame:
 
 def recurrent_reported_variants(rows: DataFrame, min_samples: int = 2) -> DataFrame:
     """Variants reported in at least ``min_samples`` samples, with their genes."""
-    per_sample = rows.groupBy(*KEY, "sample").agg(F.collect_set("symbol").alias("s"))
-    agg = per_sample.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_samples"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("s")))).alias("symbols")
+    # Samples and genes are counted apart: a variant carried by many samples
+    # still has only the few genes that overlap it.
+    samples = rows.select(*KEY, "sample").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_samples"))
+    recurrent = samples.where(F.col("n_samples") >= min_samples)
+    genes = (
+        rows.where(F.col("symbol").isNotNull())
+        .select(*KEY, "symbol")
+        .distinct()
+        .join(recurrent.select(*KEY), KEY, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.array_sort(F.collect_list("symbol")).alias("symbols"))
+    )
+    return recurrent.join(genes, KEY, "left").select(
+        *KEY, "n_samples", F.coalesce("symbols", F.array().cast("array<string>")).alias("symbols")
     )
-    return agg.where(F.col("n_samples") >= min_samples)
 
 
 def compound_het_candidates(report: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genesieve.functions import columns as C
-from genesieve.session import materialize
+from genesieve.session import bounded_broadcast, materialize
 
 # Text a valid VCF file's first line starts with.
 FILEFORMAT_PREFIX = "##fileformat=VCF"
@@ -30,6 +30,10 @@ HEADER_PREFIX = "#CHROM"
 FIXED_FIELDS = 9
 # A record needs its fixed columns and at least one sample column.
 MIN_RECORD_FIELDS = 10
+# Most valid files whose header facts (name and sample names, a few hundred
+# bytes each) are broadcast to the record scan; beyond it the record lines are
+# shuffled by file name instead, with adaptive skew-join splitting.
+STATUS_BROADCAST_ROWS = 200_000
 # The INFO key holding the population allele frequency.
 FREQUENCY_KEY = "gnomad_3_1_1_AF"
 
@@ -169,7 +173,7 @@ def vcf_header_declarations(vcf: VcfInput) -> DataFrame:
 
 def _valid_record_lines(vcf: VcfInput, well_formed: bool) -> DataFrame:
     v = F.col("value")
-    valid = _files_with_status(vcf, "valid").select("file_name", "sample_names")
+    valid = bounded_broadcast(_files_with_status(vcf, "valid").select("file_name", "sample_names"), STATUS_BROADCAST_ROWS)
     test = _is_well_formed(v) if well_formed else ~_is_well_formed(v)
     return vcf.lines.where(_is_record(v) & test).join(valid, "file_name")
 

@@ -40,3 +40,13 @@ def materialize(df: DataFrame, path: str | None) -> DataFrame:
         return df
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
+    checked with a count that stops at ``max_rows + 1``; otherwise unchanged,
+    so the join falls back to a shuffle join (with adaptive skew splitting)."""
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
