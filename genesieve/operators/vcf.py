@@ -228,21 +228,36 @@ def info_frequency_column():
     return C.info_first_number(_field(7), FREQUENCY_KEY)
 
 
-def genotypes_column():
-    """One struct per header sample: sampleId from the header, calls,
-    alleleDepths and depth decoded from the record's sample column."""
-    fmt = _format_keys()
-
-    def one(name, i):
-        d = C.decode_sample(F.get(F.col("fields"), i + FIXED_FIELDS), fmt)
-        return F.struct(
-            name.alias("sampleId"),
-            d["calls"].alias("calls"),
-            d["alleleDepths"].alias("alleleDepths"),
-            d["depth"].alias("depth"),
-        )
+def with_genotypes(records: DataFrame) -> DataFrame:
+    """Adds ``genotypes``: one struct per header sample (sampleId from the
+    header; calls, alleleDepths and depth decoded from the record's sample
+    column, matched to the record's FORMAT by position).
+
+    Staged so that each record's FORMAT positions are found once and each
+    sample column is split once; the per-sample steps are small lambdas."""
+    fmt = F.split(_field(8), ":")
+    staged = records.select(
+        "*",
+        F.array_position(fmt, "GT").cast("int").alias("_gi"),
+        F.array_position(fmt, "AD").cast("int").alias("_ai"),
+        F.array_position(fmt, "DP").cast("int").alias("_di"),
+        F.transform("sample_names", lambda n, i: F.split(F.get(F.col("fields"), i + FIXED_FIELDS), ":")).alias(
+            "_parts"
+        ),
+    )
 
-    return F.transform(F.col("sample_names"), one)
+    def pick(idx):
+        return lambda p: F.get(p, F.col(idx) - 1)
+
+    decoded = staged.select(
+        "*",
+        F.transform("_parts", lambda p: C.decode_calls(pick("_gi")(p))).alias("_gcalls"),
+        F.transform("_parts", lambda p: C.decode_depths(pick("_ai")(p))).alias("_gad"),
+        F.transform("_parts", lambda p: C.decode_depth(pick("_di")(p))).alias("_gdp"),
+    )
+    # Zipped by position, then the struct fields are named by a cast.
+    genotypes = F.arrays_zip("sample_names", "_gcalls", "_gad", "_gdp").cast(GENOTYPE_TYPE)
+    return decoded.select(*records.columns, genotypes.alias("genotypes"))
 
 
 def record_fields(records: DataFrame, keep=()) -> DataFrame:
@@ -336,8 +351,7 @@ def record_fields(records: DataFrame, keep=()) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Typed records from :func:`well_formed_records` rows."""
-    with_genotypes = records.select("*", genotypes_column().alias("genotypes"))
-    typed = record_fields(with_genotypes, keep=["genotypes"])
+    typed = record_fields(with_genotypes(records), keep=["genotypes"])
     return typed.select(
         "file_name",
         "line_no",
@@ -366,8 +380,11 @@ def vcf_info_frequency(vcf: VcfInput) -> DataFrame:
 
 def decode_genotypes(vcf: VcfInput) -> DataFrame:
     """One row per (record, header sample) with the decoded sample column."""
-    recs = well_formed_records(vcf).select("file_name", "line_no", genotypes_column().alias("g"))
-    return recs.select("file_name", "line_no", F.posexplode("g").alias("sample_index", "s")).select(
+    recs = with_genotypes(well_formed_records(vcf)).select("file_name", "line_no", F.col("genotypes").alias("g"))
+    # The outer form keeps Spark from inferring a non-empty-array filter and
+    # pushing that decoding down into the scan; header-less rows are dropped after.
+    exploded = recs.select("file_name", "line_no", F.posexplode_outer("g").alias("sample_index", "s"))
+    return exploded.where(F.col("sample_index").isNotNull()).select(
         "file_name",
         "line_no",
         F.col("sample_index").cast("int"),
