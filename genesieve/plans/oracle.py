@@ -690,6 +690,102 @@ reach(node, r) AS (
 SELECT node AS sample, min(r) AS component FROM reach GROUP BY node
 """
 
+
+GENOTYPE_ROWS = """
+, gen AS (
+  SELECT file_name, line_no, i - 1 AS sample_index, sample_names[i] AS sampleId,
+         string_split(f[9], ':') AS fmt, string_split(f[9 + i], ':') AS sp
+  FROM (SELECT *, unnest(range(1, len(sample_names) + 1)) AS i FROM records)
+),
+gen_text AS (
+  SELECT *, sp[list_position(fmt, 'GT')] AS gt_t, sp[list_position(fmt, 'AD')] AS ad_t,
+         sp[list_position(fmt, 'DP')] AS dp_t
+  FROM gen
+),
+genotype_rows AS (
+  SELECT file_name, line_no, sample_index::INTEGER AS sample_index, sampleId,
+         CASE WHEN gt_t <> '' THEN list_transform(regexp_split_to_array(gt_t, '[/|]'),
+              lambda x: CASE WHEN x = '.' THEN -1 ELSE TRY_CAST(x AS INTEGER) END) END AS calls,
+         CASE WHEN ad_t NOT IN ('.', '') THEN list_transform(string_split(ad_t, ','), lambda x: TRY_CAST(x AS INTEGER)) END
+           AS alleleDepths,
+         TRY_CAST(dp_t AS INTEGER) AS depth
+  FROM gen_text
+)
+"""
+
+DECODE_GENOTYPES_SQL = _ctes() + GENOTYPE_ROWS + "SELECT * FROM genotype_rows"
+
+PARSE_VCF_RECORDS_SQL = _ctes() + GENOTYPE_ROWS + """
+, nested AS (
+  SELECT file_name, line_no,
+         list({'sampleId': sampleId, 'calls': calls, 'alleleDepths': alleleDepths, 'depth': depth} ORDER BY sample_index)
+           AS genotypes
+  FROM genotype_rows GROUP BY file_name, line_no
+)
+SELECT p.file_name, p.line_no, p.f[1] AS contigName, TRY_CAST(p.f[2] AS BIGINT) - 1 AS start, p.f[4] AS referenceAllele,
+       CASE WHEN p.f[5] = '.' THEN []::VARCHAR[] ELSE string_split(p.f[5], ',') END AS alternateAlleles,
+       TRY_CAST(p.f[6] AS DOUBLE) AS qual,
+       CASE WHEN p.f[7] <> '.' THEN string_split(p.f[7], ';') END AS filters,
+       false AS splitFromMultiAllelic,
+       p.INFO_gnomad_3_1_1_AF,
+       coalesce(n.genotypes, []) AS genotypes
+FROM parsed p LEFT JOIN nested n ON n.file_name = p.file_name AND n.line_no = p.line_no
+"""
+
+SPLIT_MULTIALLELIC_RECORDS_SQL = _ctes() + """
+, multi AS (
+  SELECT p.file_name, p.line_no, p.f, p.calls, p.ad, string_split(p.f[5], ',') AS alts,
+         string_split(substr(t.af_entry, length('gnomad_3_1_1_AF') + 2), ',') AS afs
+  FROM parsed p JOIN first_text t ON t.file_name = p.file_name AND t.line_no = p.line_no
+  WHERE p.f[5] <> '.' AND contains(p.f[5], ',')
+),
+alleles AS (SELECT *, unnest(range(1, len(alts) + 1)) AS i FROM multi)
+SELECT file_name, line_no, i::INTEGER AS allele_index,
+       regexp_replace(f[1], '^[Cc][Hh][Rr][^0-9XYMxym]*', '') AS chromosome,
+       TRY_CAST(f[2] AS BIGINT) AS start, f[4] AS reference, alts[i] AS alternate, true AS splitFromMultiAllelic,
+       CASE WHEN regexp_matches(afs[i], '""" + DECIMAL + r"""') THEN TRY_CAST(afs[i] AS DOUBLE) END AS INFO_gnomad_3_1_1_AF,
+       CASE WHEN len(ad) > i THEN [ad[1], ad[i + 1]] END AS ad,
+       list_transform(calls, lambda a: CASE WHEN a = -1 THEN -1 WHEN a = i THEN 1 WHEN a IS NOT NULL THEN 0 END) AS calls
+FROM alleles
+"""
+
+VCF_HEADER_DECLARATIONS_SQL = _ctes() + """
+, meta AS (
+  SELECT l.file_name, l.line_no, l.value, regexp_replace(l.value, '"[^"]*"', '""', 'g') AS body
+  FROM lines l JOIN file_status s ON s.file_name = l.file_name AND s.status IN ('valid', 'header_only')
+  WHERE starts_with(l.value, '##INFO=<') OR starts_with(l.value, '##FORMAT=<')
+),
+decl AS (
+  SELECT file_name, line_no,
+         CASE WHEN starts_with(value, '##INFO=<') THEN 'INFO' ELSE 'FORMAT' END AS section,
+         CASE WHEN regexp_matches(body, '[<,]ID=') THEN regexp_extract(body, '[<,]ID=([^,>]*)', 1) END AS field_id,
+         CASE WHEN regexp_matches(body, '[<,]Number=') THEN regexp_extract(body, '[<,]Number=([^,>]*)', 1) END AS number,
+         CASE WHEN regexp_matches(body, '[<,]Type=') THEN regexp_extract(body, '[<,]Type=([^,>]*)', 1) END AS type
+  FROM meta
+)
+SELECT file_name, section, field_id, number, type FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, section, field_id ORDER BY line_no) AS r FROM decl
+) WHERE r = 1
+"""
+
+DE_NOVO_CANDIDATES_SQL = _ctes() + """
+, trio AS (
+  SELECT r.file_name, r.line_no, string_split(r.f[9], ':') AS fmt, string_split(r.f[11], ':') AS p1,
+         string_split(r.f[12], ':') AS p2
+  FROM records r JOIN file_status s ON s.file_name = r.file_name WHERE s.n_samples = 3
+),
+parents AS (
+  SELECT file_name, line_no, p1[list_position(fmt, 'GT')] AS g1, p2[list_position(fmt, 'GT')] AS g2,
+         TRY_CAST(p1[list_position(fmt, 'DP')] AS INTEGER) AS parent1_depth,
+         TRY_CAST(p2[list_position(fmt, 'DP')] AS INTEGER) AS parent2_depth
+  FROM trio
+)
+SELECT c.file_name, c.line_no, c.chromosome, c.start, c.reference, c.alternate, c.adjusted_calls,
+       c.variant_allele_fraction, p.parent1_depth, p.parent2_depth
+FROM carriers c JOIN parents p ON p.file_name = c.file_name AND p.line_no = c.line_no
+WHERE c.alternate IS NOT NULL AND p.g1 IN ('0/0', '0|0') AND p.g2 IN ('0/0', '0|0')
+"""
+
 # Query name -> SQL stating its result.
 ORACLE_SQL: dict[str, str] = {
     "validate_vcf_files": VALIDATE_VCF_FILES_SQL,
@@ -747,6 +843,11 @@ ORACLE_SQL: dict[str, str] = {
     "study_report_summary": STUDY_REPORT_SUMMARY_SQL,
     "reupload_report_diff": REUPLOAD_REPORT_DIFF_SQL,
     "sample_qc_summary": SAMPLE_QC_SUMMARY_SQL,
+    "decode_genotypes": DECODE_GENOTYPES_SQL,
+    "parse_vcf_records": PARSE_VCF_RECORDS_SQL,
+    "split_multiallelic_records": SPLIT_MULTIALLELIC_RECORDS_SQL,
+    "vcf_header_declarations": VCF_HEADER_DECLARATIONS_SQL,
+    "de_novo_candidates": DE_NOVO_CANDIDATES_SQL,
     "sample_concordance_pairs": SAMPLE_CONCORDANCE_PAIRS_SQL,
     "sample_relatedness_components": SAMPLE_RELATEDNESS_COMPONENTS_SQL,
 }

@@ -27,6 +27,7 @@ def _norm(v):
             return None
         return round(v, 9)
     if isinstance(v, (list, tuple)):
+        # Lists, and Spark Rows (tuples of a struct's values in field order).
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist())
@@ -35,9 +36,8 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
+        # A struct: its values in field order, as a Spark Row compares.
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
