@@ -190,3 +190,30 @@ def annotation_duplicate_keys(consequences, dbnsfp, clinvar, hgmd) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def clean_gene_symbols(genes: DataFrame, column: str = "value") -> DataFrame:
+    """A one-column gene list (as read from text) with cleaned symbols."""
+    return genes.select(C.clean_gene_symbol(column).alias("symbol"))
+
+
+def restrict_to_genes(df: DataFrame, genes: DataFrame, gene_col: str, broadcast_rows: int = PANEL_BROADCAST_ROWS) -> DataFrame:
+    """Rows whose ``gene_col`` equals a symbol of ``genes`` (column
+    ``symbol``), exactly; a semi-join, so a symbol listed twice does not
+    double rows."""
+    symbols = bounded_broadcast(genes.select(F.col("symbol").alias("_gene_symbol")).distinct(), broadcast_rows)
+    return df.join(symbols, F.col(gene_col) == F.col("_gene_symbol"), "left_semi")
+
+
+def project_annotations(df: DataFrame, kind: str) -> DataFrame:
+    """Narrows an annotation input to the key and its report columns, renaming
+    ClinVar 'name' to VariationID and HGMD 'id' to HGMDID."""
+    if kind == "consequences":
+        return df.select(*KEY, *CONSEQUENCE_COLUMNS)
+    if kind == "dbnsfp":
+        return damage_scores(df)
+    if kind == "clinvar":
+        return df.select(*KEY, F.col("name").alias("VariationID"), "clin_sig", "conditions")
+    if kind == "hgmd":
+        return df.select(*KEY, F.col("id").alias("HGMDID"), "variant_class", "phen")
+    raise ValueError(f"unknown annotation kind {kind!r}")

@@ -353,3 +353,23 @@ def study_report_summary(manifest: DataFrame, status: DataFrame, latest_rows: Da
         F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
         F.coalesce("n_reported_variants", F.lit(0)).cast("bigint").alias("n_reported_variants"),
     )
+
+
+def report_composition(flagged: DataFrame, params: FilterParams) -> DataFrame:
+    """Per valid file, why its report rows are there: rows and distinct
+    variants reported, rows that are rare and not predicted benign, and rows
+    rescued by a ClinVar or an HGMD match (a row may count in several)."""
+    ratio = F.col("PredCountRatio_D2T")
+    rare = (F.col("max_gnomad_topmed") < F.lit(params.maf)) & (
+        ratio.isNull() | ratio.between(F.lit(params.dpc_l), F.lit(params.dpc_u))
+    )
+    clinvar = F.col("VariationID").isNotNull() if params.use_clinvar else F.lit(False)
+    hgmd = F.col("HGMDID").isNotNull() if params.use_hgmd else F.lit(False)
+    kept = flagged.where(F.col("flag") == 1)
+    return kept.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct(*KEY).alias("n_variants"),
+        F.sum(rare.cast("long")).alias("n_rare_damaging"),
+        F.sum(clinvar.cast("long")).alias("n_clinvar_rescued"),
+        F.sum(hgmd.cast("long")).alias("n_hgmd_rescued"),
+    )

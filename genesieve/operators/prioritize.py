@@ -142,3 +142,13 @@ def filter_gene_panel(
     if params.use_hgmd:
         df = join_hgmd(df, A.panel_disease_mutations(annotations.hgmd, panels), keys)
     return keep_flagged(df).select(*report_columns(params, leading=("file_name", "panel_name")))
+
+
+def rescue_clinvar(df: DataFrame) -> DataFrame:
+    """flag = 1 where a ClinVar assertion matched (VariationID not NULL)."""
+    return df.withColumn("flag", F.when(F.col("VariationID").isNotNull(), 1).otherwise(F.col("flag")))
+
+
+def rescue_hgmd(df: DataFrame) -> DataFrame:
+    """flag = 1 where an HGMD disease mutation matched (HGMDID not NULL)."""
+    return df.withColumn("flag", F.when(F.col("HGMDID").isNotNull(), 1).otherwise(F.col("flag")))

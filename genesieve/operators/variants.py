@@ -202,3 +202,23 @@ def sample_label(status: DataFrame, carriers: DataFrame) -> DataFrame:
     return files.join(smallest, "file_name", "left").select(
         "file_name", F.coalesce("label", F.lit("unknown")).alias("label")
     )
+
+
+def standardize_frequency(df: DataFrame, column: str = "INFO_gnomad_3_1_1_AF") -> DataFrame:
+    """The frequency column as a double: the first element of a list, or the
+    scalar cast to double; a missing column is an error, not a silent NULL."""
+    from pyspark.sql import types as T
+
+    if column not in df.columns:
+        raise ValueError(f"frequency column {column!r} is missing")
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, T.ArrayType):
+        value = F.get(F.col(column), 0).try_cast("double")
+    else:
+        value = F.col(column).try_cast("double")
+    return df.withColumn(column, value)
+
+
+def exclude_split_multiallelic(df: DataFrame) -> DataFrame:
+    """Rows whose splitFromMultiAllelic is false (NULL is dropped)."""
+    return df.where(~F.col("splitFromMultiAllelic"))

@@ -14,6 +14,7 @@ one task: a file's lines are spread over as many tasks as the scan produces.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -393,3 +394,57 @@ def decode_genotypes(vcf: VcfInput) -> DataFrame:
         "s.alleleDepths",
         "s.depth",
     )
+
+
+# INFO Type declarations and the Spark type of one value.
+INFO_VALUE_TYPES = {"Integer": "int", "Float": "double", "String": "string", "Character": "string"}
+
+
+def info_declarations(vcf: VcfInput) -> list[tuple[str, str, str]]:
+    """(id, Number, Type) of every INFO key declared by a valid file, one
+    entry per id.  When files disagree on an id, the value type widens to
+    text and the shape to a list.  Headers are small: this collects one row
+    per declared key."""
+    decl = vcf_header_declarations(vcf).where(F.col("section") == "INFO").select("field_id", "number", "type").distinct()
+    merged: dict[str, tuple[str, str]] = {}
+    for row in decl.collect():
+        key = row["field_id"]
+        if key is None:
+            continue
+        shape = "1" if row["number"] == "1" else ("0" if row["number"] == "0" else ".")
+        kind = row["type"] or "String"
+        if key in merged and merged[key] != (shape, kind):
+            old_shape, old_kind = merged[key]
+            shape = old_shape if old_shape == shape else "."
+            kind = old_kind if old_kind == kind else "String"
+        merged[key] = (shape, kind)
+    return sorted((k, n, t) for k, (n, t) in merged.items())
+
+
+def info_column(info, key: str, number: str, type_: str):
+    """One INFO key as a typed column: a Flag is a boolean (present or not), a
+    Number=1 key a scalar, any other Number a list split on ','."""
+    text = C.info_value(info, key)
+    if type_ == "Flag" or number == "0":
+        pattern = r"(^|;)" + re.escape(key) + r"(=[^;]*)?(;|$)"
+        return info.rlike(pattern)
+    value_type = INFO_VALUE_TYPES.get(type_, "string")
+    if number == "1":
+        first = F.nullif(F.nullif(text, F.lit("")), F.lit("."))
+        return first.try_cast(value_type) if value_type != "string" else first
+    items = F.split(F.nullif(text, F.lit("")), ",")
+    return items.try_cast(f"array<{value_type}>") if value_type != "string" else items
+
+
+def vcf_info_columns(vcf: VcfInput, declarations=None) -> DataFrame:
+    """file_name, line_no and one ``INFO_<id>`` column per declared INFO key,
+    typed as the headers declare (see :func:`info_declarations`)."""
+    declarations = info_declarations(vcf) if declarations is None else declarations
+    recs = well_formed_records(vcf).select("file_name", "line_no", F.get(F.col("fields"), 7).alias("_info"))
+    cols = [info_column(F.col("_info"), k, n, t).alias(f"INFO_{k}") for k, n, t in declarations]
+    return recs.select("file_name", "line_no", *cols)
+
+
+def vcf_genotypes(records: DataFrame) -> DataFrame:
+    """Well-formed records with their nested ``genotypes`` (see :func:`with_genotypes`)."""
+    return with_genotypes(records)

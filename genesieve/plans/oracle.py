@@ -786,6 +786,17 @@ FROM carriers c JOIN parents p ON p.file_name = c.file_name AND p.line_no = c.li
 WHERE c.alternate IS NOT NULL AND p.g1 IN ('0/0', '0|0') AND p.g2 IN ('0/0', '0|0')
 """
 
+REPORT_COMPOSITION_SQL = _ctes() + """
+SELECT file_name, count(*) AS n_rows,
+       count(DISTINCT (chromosome, start, reference, alternate)) AS n_variants,
+       count(*) FILTER (WHERE max_gnomad_topmed < 1e-4
+                        AND (PredCountRatio_D2T IS NULL OR (PredCountRatio_D2T >= 5e-1 AND PredCountRatio_D2T <= 1e0)))
+         AS n_rare_damaging,
+       count(*) FILTER (WHERE VariationID IS NOT NULL) AS n_clinvar_rescued,
+       count(*) FILTER (WHERE HGMDID IS NOT NULL) AS n_hgmd_rescued
+FROM with_both WHERE flag = 1 GROUP BY file_name
+"""
+
 # Query name -> SQL stating its result.
 ORACLE_SQL: dict[str, str] = {
     "validate_vcf_files": VALIDATE_VCF_FILES_SQL,
@@ -848,6 +859,7 @@ ORACLE_SQL: dict[str, str] = {
     "split_multiallelic_records": SPLIT_MULTIALLELIC_RECORDS_SQL,
     "vcf_header_declarations": VCF_HEADER_DECLARATIONS_SQL,
     "de_novo_candidates": DE_NOVO_CANDIDATES_SQL,
+    "report_composition": REPORT_COMPOSITION_SQL,
     "sample_concordance_pairs": SAMPLE_CONCORDANCE_PAIRS_SQL,
     "sample_relatedness_components": SAMPLE_RELATEDNESS_COMPONENTS_SQL,
 }

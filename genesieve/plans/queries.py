@@ -401,6 +401,20 @@ def pathogenicity_classifier(spark, base_dir):
     return CL.pathogenicity_scores(t.clinvar, t.dbnsfp, t.consequences)
 
 
+def report_composition(spark, base_dir):
+    """Per file: report rows and variants, rare-damaging rows and rows rescued
+    by each catalogue, with both known sources."""
+    tables, vcf = open_cohort(spark, base_dir)
+    flagged = P.prioritize(P.pipeline_calls(vcf, BOTH_SOURCES), tables.annotations, BOTH_SOURCES)
+    return CO.report_composition(flagged, BOTH_SOURCES)
+
+
+def vcf_info_columns(spark, base_dir):
+    """Every INFO key of the valid files as a typed INFO_<id> column."""
+    _, vcf = open_cohort(spark, base_dir)
+    return V.vcf_info_columns(vcf)
+
+
 # --- jobs that write -------------------------------------------------------
 
 

@@ -59,3 +59,13 @@ def read_gene_lists(spark: SparkSession, paths) -> DataFrame:
     return lines.select(
         F.regexp_extract("file_name", r"([^/]+?)(\.[^./]*)?$", 1).alias("panel_name"), "line_no", "value"
     )
+
+
+def read_vcf(spark: SparkSession, path) -> DataFrame:
+    """Same as :func:`read_vcf_text`."""
+    return read_vcf_text(spark, path)
+
+
+def read_gene_list(spark: SparkSession, path) -> DataFrame:
+    """One gene list file as (panel_name, line_no, value)."""
+    return read_gene_lists(spark, path)
