@@ -75,3 +75,25 @@ def test_info_columns_follow_declarations(spark):
     rows = V.vcf_info_columns(vcf).orderBy("line_no").collect()
     assert (rows[0]["INFO_DB"], rows[0]["INFO_DP"], rows[0]["INFO_AF"], rows[0]["INFO_NOTE"]) == (True, 7, [0.1, 0.2], ["a|b"])
     assert (rows[1]["INFO_DB"], rows[1]["INFO_DP"], rows[1]["INFO_AF"], rows[1]["INFO_NOTE"]) == (False, None, [None], None)
+
+
+def test_genomic_rank_in_blocks_matches_sorting(spark):
+    import random
+
+    rng = random.Random(3)
+    chroms = ["1", "2", "10", "X", "Y", "M", "MT", "x"]
+    rows = [(f"f{rng.randint(0, 2)}", rng.choice(chroms), rng.randint(1, 200)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "file_name string, chromosome string, start bigint")
+    got = {(r["file_name"], r["chromosome"], r["start"]): r["position_rank"] for r in R.genomic_positions(df, block=7).collect()}
+
+    def key(c):
+        return ("2" if c in ("X", "Y", "x", "y") else "0") * max(0, 2 - len(c)) + c[:2]
+
+    want = {}
+    for f in {r[0] for r in rows}:
+        pos = sorted({(key(c), s) for ff, c, s in rows if ff == f})
+        rank = {p: i + 1 for i, p in enumerate(pos)}
+        for ff, c, s in rows:
+            if ff == f:
+                want[(f, c, s)] = rank[(key(c), s)]
+    assert got == want
