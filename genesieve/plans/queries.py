@@ -31,9 +31,45 @@ CLINVAR_ONLY = FilterParams(known_sources=("ClinVar",))
 HGMD_ONLY = FilterParams(known_sources=("HGMD",))
 
 
+# Written file status tables, by the identity of the input files they were
+# computed from (path, size and modification time of every input file).
+_STATUS_TABLES: dict = {}
+
+
+def _input_signature(spark: SparkSession, df: DataFrame) -> tuple:
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, st.getLen(), st.getModificationTime()))
+    return tuple(out)
+
+
 def open_cohort(spark: SparkSession, base_dir: str) -> tuple[CohortTables, V.VcfInput]:
+    """The cohort's tables and its VCF lines with their per-file status.
+
+    The status table is written once to the shared checkpoint folder and
+    reused by later queries of the same session for as long as the line and
+    manifest files are unchanged (same paths, sizes and modification times)."""
     tables = load_cohort(spark, base_dir)
-    vcf = V.prepare_vcf(tables.vcf_lines, tables.vcf_files, scratch_path(spark, "file-status"))
+    key = None
+    path = scratch_path(spark, "file-status")
+    if path is not None:
+        key = (base_dir, _input_signature(spark, tables.vcf_lines), _input_signature(spark, tables.vcf_files))
+        known = _STATUS_TABLES.get(key)
+        if known is not None:
+            from pyspark.errors import AnalysisException
+
+            try:
+                status = spark.read.parquet(known)
+                return tables, V.VcfInput(tables.vcf_lines.select("file_name", "line_no", "value"), status)
+            except AnalysisException:
+                _STATUS_TABLES.pop(key, None)
+    vcf = V.prepare_vcf(tables.vcf_lines, tables.vcf_files, path)
+    if key is not None:
+        _STATUS_TABLES[key] = path
     return tables, vcf
 
 
