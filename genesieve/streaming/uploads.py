@@ -52,6 +52,18 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _read_by_sample(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table partitioned by ``sample``, with the sample id read as text (a
+    numeric-looking id such as '007' must not be inferred as a number)."""
+    from pyspark.sql import types as T
+
+    inferred = _read_parquet(spark, path)
+    if inferred is None:
+        return None
+    fields = [f for f in inferred.schema.fields if f.name != "sample"] + [T.StructField("sample", T.StringType())]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def _run(query_builder, checkpoint_dir: str, trigger_once: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -102,17 +114,23 @@ def stream_carrier_counts(
 ):
     """Keeps per-variant carrier counts current as files arrive.
 
-    State is two versioned tables, rewritten by batch N from version N-1: the
-    current upload of each sample, and each sample's contribution (variant
-    keys, homozygous or not) from that upload.  A later valid upload of a
-    sample replaces its contribution; counts of version N aggregate the
-    contributions and are written beside them."""
+    State, all under ``state_dir``:
+
+    - ``current/v=N``: each sample's current upload after batch N (one small
+      row per sample).
+    - ``contrib``: each sample's contribution (variant keys, homozygous or
+      not), partitioned by sample; a batch rewrites only the partitions of
+      samples whose current upload it carries (dynamic partition overwrite).
+    - ``deltas/v=N``: per-variant changes of batch N: -1 for each withdrawn
+      contribution, +1 for each new one.  The counts are the sum of all deltas.
+
+    A batch first writes its delta, computed from the contributions before
+    it, and only then rewrites contributions; a replay finds its delta
+    complete and only redoes the idempotent rewrite, so a restart gives the
+    same counts.  Work per batch grows with the batch, not with the cohort."""
     state_dir = state_dir.rstrip("/")
     chromosomes = A.annotated_chromosomes(consequences)
 
-    def version(name, n):
-        return f"{state_dir}/{name}/v={n}"
-
     def handle(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
         vcf = _batch_vcf(lines, batch, f"{state_dir}/status/v={batch_id}")
@@ -120,18 +138,13 @@ def stream_carrier_counts(
         arrivals = valid.groupBy("biospecimen_id").agg(F.max(F.struct("uploaded_at", "file_name")).alias("b")).select(
             F.col("biospecimen_id").alias("sample"), F.col("b.uploaded_at").alias("uploaded_at"), F.col("b.file_name").alias("file_name")
         )
-        prev = batch_id - 1
-        has_prev = prev >= 0 and _read_parquet(spark, version("current", prev)) is not None
-        if has_prev:
-            current_prev = spark.read.parquet(version("current", prev))
-            both = current_prev.unionByName(arrivals)
-            current = both.groupBy("sample").agg(F.max(F.struct("uploaded_at", "file_name")).alias("b")).select(
-                "sample", F.col("b.uploaded_at").alias("uploaded_at"), F.col("b.file_name").alias("file_name")
-            )
-        else:
-            current = arrivals
-        current.write.mode("overwrite").parquet(version("current", batch_id))
-        current = spark.read.parquet(version("current", batch_id))
+        prev = _read_parquet(spark, f"{state_dir}/current/v={batch_id - 1}") if batch_id > 0 else None
+        merged = arrivals if prev is None else prev.unionByName(arrivals)
+        current = merged.groupBy("sample").agg(F.max(F.struct("uploaded_at", "file_name")).alias("b")).select(
+            "sample", F.col("b.uploaded_at").alias("uploaded_at"), F.col("b.file_name").alias("file_name")
+        )
+        current.write.mode("overwrite").parquet(f"{state_dir}/current/v={batch_id}")
+        current = spark.read.parquet(f"{state_dir}/current/v={batch_id}")
         # Samples whose current upload arrived in this batch.
         changed = current.join(arrivals.select("sample", "file_name"), ["sample", "file_name"], "left_semi")
         carriers = VR.carrier_calls(vcf, chromosomes, aaf).where(F.col("alternate").isNotNull())
@@ -140,28 +153,38 @@ def stream_carrier_counts(
             .groupBy(*KEY, "sample")
             .agg(F.max((F.col("adjusted_calls") == F.array(F.lit(1), F.lit(1))).cast("int")).alias("hom"))
         )
-        if has_prev:
-            kept = spark.read.parquet(version("contrib", prev)).join(changed.select("sample"), "sample", "left_anti")
-            contrib = kept.unionByName(fresh)
-        else:
-            contrib = fresh
-        contrib.write.mode("overwrite").parquet(version("contrib", batch_id))
-        contrib = spark.read.parquet(version("contrib", batch_id))
-        counts = contrib.groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("n_carriers"), F.sum("hom").cast("bigint").alias("n_homozygous")
+        delta_path = f"{state_dir}/deltas/v={batch_id}"
+        if _read_parquet(spark, delta_path) is None:
+            contrib = _read_by_sample(spark, f"{state_dir}/contrib")
+            plus = fresh.select(*KEY, F.lit(1).alias("d_carriers"), F.col("hom").alias("d_hom"))
+            if contrib is not None:
+                withdrawn = contrib.join(changed.select("sample"), "sample", "left_semi")
+                minus = withdrawn.select(*KEY, F.lit(-1).alias("d_carriers"), (-F.col("hom")).alias("d_hom"))
+                plus = plus.unionByName(minus)
+            delta = plus.groupBy(*KEY).agg(
+                F.sum("d_carriers").cast("bigint").alias("d_carriers"), F.sum("d_hom").cast("bigint").alias("d_hom")
+            )
+            delta.write.mode("overwrite").parquet(delta_path)
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sample")
+            .parquet(f"{state_dir}/contrib")
         )
-        counts.write.mode("overwrite").parquet(version("counts", batch_id))
 
     return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
 
 
 def latest_counts(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The counts of the newest completed version."""
-    df = _read_parquet(spark, f"{state_dir.rstrip('/')}/counts")
-    if df is None:
+    """Current counts: the sum of every batch's deltas; keys whose count fell
+    to zero are absent."""
+    deltas = _read_parquet(spark, f"{state_dir.rstrip('/')}/deltas")
+    if deltas is None:
         return None
-    newest = df.agg(F.max("v")).first()[0]
-    return df.where(F.col("v") == newest).drop("v")
+    counts = deltas.groupBy(*KEY).agg(
+        F.sum("d_carriers").cast("bigint").alias("n_carriers"), F.sum("d_hom").cast("bigint").alias("n_homozygous")
+    )
+    return counts.where(F.col("n_carriers") > 0)
 
 
 def upload_windows(
@@ -252,7 +275,7 @@ def upsert_sample_reports(
             F.col("biospecimen_id").alias("sample"), F.col("b.uploaded_at").alias("_uploaded_at"), F.col("b.file_name").alias("file_name")
         )
         data = f"{table_dir}/data"
-        existing = _read_parquet(spark, data)
+        existing = _read_by_sample(spark, data)
         if existing is not None:
             markers = existing.where(F.col("_marker")).select(
                 "sample", F.col("_uploaded_at").alias("cur_at"), F.col("file_name").alias("cur_file")
@@ -275,14 +298,9 @@ def upsert_sample_reports(
 
 
 def read_sample_reports(spark: SparkSession, table_dir: str, columns) -> DataFrame | None:
-    data = f"{table_dir.rstrip('/')}/data"
-    sample = _read_parquet(spark, data)
-    if sample is None:
+    df = _read_by_sample(spark, f"{table_dir.rstrip('/')}/data")
+    if df is None:
         return None
-    from pyspark.sql import types as T
-
-    fields = [f for f in sample.schema.fields if f.name != "sample"] + [T.StructField("sample", T.StringType())]
-    df = spark.read.schema(T.StructType(fields)).parquet(data)
     return df.where(~F.col("_marker")).select(*columns)
 
 
