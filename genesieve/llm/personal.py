@@ -202,8 +202,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in square brackets; all other columns stay."""
-    spans = personal_spans(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("masked_id"), "spans")
-    pairs = docs.join(spans, docs["doc_id"] == spans["masked_id"], "left").drop("masked_id")
+    spans = saved(personal_spans(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("masked_id"), "spans"), "spans")
+    pairs = docs.join(spans, docs["doc_id"] == spans["masked_id"], "left")
     name = F.array(*map(F.lit, KINDS))
     state = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
@@ -215,7 +215,7 @@ def masked(docs: DataFrame) -> DataFrame:
 
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", state, step, rest))
-    return pairs.withColumn("text", text).drop("spans")
+    return pairs.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
 def _listed(spans: str) -> F.Column:

@@ -124,3 +124,32 @@ def as_bytes(column: pa.Array) -> list[bytes | None]:
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """Only the columns that an operator reads, so that extra columns of any name never reach it."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int = 32 << 20) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Gather sorted batches to tables that hold whole groups of equal keys, with the bounds of the groups. A table is
+    cut at the first group that ends beyond ``limit`` bytes."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        size += batch.nbytes
+        if size < limit:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table.column(key).to_numpy()
+        last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if (keys != keys[-1]).any() else 0
+        if last:
+            yield table.slice(0, last), bounds(keys[:last])
+            held = table.slice(last).to_batches()
+            size = sum(b.nbytes for b in held)
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, bounds(table.column(key).to_numpy())
+
+
+def bounds(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin, and the end."""
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
