@@ -109,17 +109,19 @@ def forest_parts(members: DataFrame) -> DataFrame:
     regions = saved(nodes.groupBy("p0").agg(F.count("*").alias("n"), who, F.min("doc_id").alias("least")).where("n > 1"), "regions")
     small = regions.where(F.col("n") <= PART).groupBy("n", "who", "least").agg(F.min("p0").alias("p0"))
     parts = nodes.join(small.select("p0"), "p0").select(F.col("p0").alias("part"), "doc_id")
-    large = regions.where(F.col("n") > PART).select("p0")
+    large = regions.where(F.col("n") > PART).select("p0", "n")
     if large.isEmpty():
         return parts
     crowded = nodes.join(large, "p0")
     for k in range(1, LEVELS):
         crowded = crowded.join(crowded.groupBy(f"p{k}").agg(F.count("*").alias(f"n{k}")), f"p{k}")
-    # alike to the last value and still too many: dealt out at random
-    deepest, n = F.col(f"p{LEVELS - 1}"), F.col(f"n{LEVELS - 1}")
-    part = F.xxhash64(deepest, F.pmod(F.xxhash64("doc_id"), F.ceil(n / PART)))
+    # Each level deals the next one's regions to parts, whole if they are small enough. Those alike to the last value
+    # are dealt out one by one.
+    size = lambda k: F.col(f"n{k}") if k else F.col("n")
+    deal = lambda k, key: F.xxhash64(f"p{k}", F.pmod(key, F.ceil(2 * size(k) / PART)))
+    part = deal(LEVELS - 1, F.xxhash64("doc_id"))
     for k in range(LEVELS - 1, 0, -1):
-        part = F.when(F.col(f"n{k}") <= PART, F.col(f"p{k}")).otherwise(part)
+        part = F.when(size(k) <= PART, deal(k - 1, F.col(f"p{k}"))).otherwise(part)
     # a text that many were copied from keeps to the most travelled paths
     centrality = sum(F.col(f"n{k}") for k in range(1, LEVELS))
     crowded = saved(crowded.select("p0", part.alias("part"), "doc_id", centrality.alias("centrality")), "crowded")

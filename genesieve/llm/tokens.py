@@ -5,49 +5,41 @@ afterwards."""
 
 from __future__ import annotations
 
-import numpy as np
+import re
+from array import array
+
 from tokenizers import Tokenizer
 
 #: So many words are remembered before those not met since then are forgotten.
 REMEMBERED = 300_000
 
 
+#: A full stop or comma between a Latin letter and white space is a token of its own. (The dotted capital I is left out:
+#: its lower case ends with a combining dot, which would join the full stop.)
+_STOP = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,])(?=[ \n]|$)")
+
+
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids. Texts are cut at spaces, tabs and line ends, and a full stop or comma
-    after an all-letter word is its own token, so these parts can be encoded apart."""
+    """Encodes texts to little-endian 32-bit ids. Texts are cut at spaces and line feeds, which no token spans."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ids: dict[str, bytes] = {}
+        self.ids: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._parts(t) for t in texts]
+        split = [_STOP.sub(r" \1", t).replace("\n", " ").split(" ") if t else [] for t in texts]
         if len(self.ids) > REMEMBERED:
-            self.ids, self.older = {}, self.ids
-        unknown = {w for words in split for w in words if w not in self.ids}
+            self.ids, self.older = {"": b""}, self.ids
+        unknown = set().union(*split).difference(self.ids)
         self.ids.update((w, self.older[w]) for w in unknown if w in self.older)
-        unknown = [w for w in unknown if w not in self.ids]
+        unknown = list(unknown.difference(self.ids))
         for i in range(0, len(unknown), 10_000):
             part = unknown[i : i + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+                self.ids[word] = array("I", found.ids).tobytes()
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
-    @staticmethod
-    def _parts(text: str | None) -> list[str]:
-        if not text:
-            return []
-        parts = []
-        for word in text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "):
-            if word.isascii():
-                word = word.lower()
-            if word[-1:] in (".", ",") and word[:-1].isalpha() and (word.isascii() or word[:-1].lower().isalpha()):
-                parts += (word[:-1], word[-1])
-            elif word:
-                parts.append(word)
-        return parts
-
 
 _encoders: dict[int, WordEncoder] = {}
 
