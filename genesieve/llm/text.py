@@ -61,8 +61,9 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     n = len(values) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    start = np.arange(n)
-    return span_hashes(mix(values), start, start + length)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values) * powers(_BASE, len(values)), out=total[1:])
+    return mix((total[length:] - total[:n]) * powers(_BASE_INVERSE, n) + np.uint64(length))
 
 
 @dataclass
