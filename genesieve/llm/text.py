@@ -25,6 +25,16 @@ def _byte_table(seed: int, fold_case: bool) -> np.ndarray:
     return values
 
 
+_tables: dict[int, np.ndarray] = {}
+
+
+def byte_values(data: np.ndarray, seed: int = 1) -> np.ndarray:
+    """A random 64-bit value for each byte."""
+    if seed not in _tables:
+        _tables[seed] = _byte_table(seed, False)
+    return _tables[seed][data]
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
