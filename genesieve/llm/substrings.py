@@ -2,7 +2,7 @@
 
 Each byte that lies in a string of 50 bytes which also starts in a document with a smaller id is removed; the first
 document to hold a string keeps it. The corpus is split by content, not by document. Each string of 50 bytes has an
-anchor, its 20 bytes with the least hash, which is the same wherever the string occurs. Only anchors that several
+anchor, its 30 bytes with the least hash, which is the same wherever the string occurs. Only anchors that several
 documents share matter, and what surrounds such an anchor is sent to the task that its hash names. If the surroundings
 differ, that task builds a run-length compressed Burrows-Wheeler index of them and streams each through it, to find the
 smallest document for every string.
@@ -23,7 +23,7 @@ from genesieve.llm.runindex import RunIndex
 from genesieve.llm.text import as_bytes, byte_values, id_and_text, mix, run_hashes, span_hashes, whole_groups
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 30
 #: Places that an anchor may have in a string of LENGTH bytes.
 REACH = LENGTH - ANCHOR + 1
 DOCUMENTS_PER_BLOCK = 500
@@ -85,9 +85,10 @@ class _Block:
 
 
 def _name_anchors(table: pa.Table) -> pa.Table:
+    """Distinct anchors of a block, and whether several of its documents have them."""
     block = _Block(table)
     place, least, greatest = block.named_once(block.key)
-    return pa.table({"block": np.full(len(place), table.column("block")[0].as_py(), np.int32), "key": block.key[place], "least": least, "greatest": greatest})
+    return pa.table({"block": np.full(len(place), table.column("block")[0].as_py(), np.int32), "key": block.key[place], "several": least < greatest})
 
 
 SURROUNDINGS = "block int, key long, around long, least long, greatest long, bytes binary"
@@ -176,8 +177,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     # all steps read the documents dealt out in the same way, which Spark does once
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).groupBy("block")
     everywhere = Window.partitionBy("key")
-    anchors = dealt.applyInArrow(_name_anchors, "block int, key long, least long, greatest long")
-    shared = anchors.withColumn("shared", F.min("least").over(everywhere) < F.max("greatest").over(everywhere)).where("shared").select("block", "key")
+    anchors = dealt.applyInArrow(_name_anchors, "block int, key long, several boolean")
+    shared = anchors.withColumn("shared", (F.count("*").over(everywhere) > 1) | F.max("several").over(everywhere)).where("shared").select("block", "key")
     around = dealt.cogroup(shared.groupBy("block")).applyInArrow(_name_surroundings, SURROUNDINGS)
     first = around.repartition("key").sortWithinPartitions("key").mapInArrow(_first_documents, "block int, around long, first_docs array<long>")
     return dealt.cogroup(first.groupBy("block")).applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
