@@ -7,6 +7,8 @@ documents share matter, and what surrounds such an anchor is sent to the task th
 differ, that task builds a run-length compressed Burrows-Wheeler index of them and streams each through it, to find the
 smallest document for every string.
 
+Whole copies are settled first: of equal texts, only that of the smallest document is searched.
+
 Documents are handled in blocks. A block names an anchor or its surroundings once, however many of its documents have
 them. Null and empty texts have no bytes. Only ``doc_id`` and ``text`` are read."""
 
@@ -16,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genesieve.llm.runindex import RunIndex
+from genesieve.llm.storage import saved
 from genesieve.llm.text import as_bytes, byte_values, id_and_text, mix, run_hashes, span_hashes, whole_groups
 
 LENGTH = 50
@@ -44,9 +48,11 @@ def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
 class _Block:
     """The bytes of a block's documents, its anchors and what surrounds them."""
 
-    def __init__(self, table: pa.Table):
-        texts = [t or b"" for t in as_bytes(table.column("text").combine_chunks())]
+    def __init__(self, table: pa.Table, known: pa.Table):
+        """``known`` names the whole copies, whose text counts as empty here."""
         self.docs = table.column("doc_id").to_numpy()
+        self.copy = np.isin(self.docs, known.column("copy").drop_null().to_numpy()) if known.num_rows else np.zeros(len(self.docs), bool)
+        texts = [b"" if c else t or b"" for t, c in zip(as_bytes(table.column("text").combine_chunks()), self.copy)]
         self.sizes = np.array([len(t) for t in texts], np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(texts), np.uint8)
@@ -84,25 +90,28 @@ class _Block:
         return order[first], docs[order[first]], docs[order[last]]
 
 
-def _name_anchors(table: pa.Table) -> pa.Table:
+def _number(table: pa.Table) -> int:
+    return table.column("block")[0].as_py() if table.num_rows else 0
+
+
+def _name_anchors(table: pa.Table, known: pa.Table) -> pa.Table:
     """Distinct anchors of a block, and whether several of its documents have them."""
-    block = _Block(table)
+    block = _Block(table, known)
     place, least, greatest = block.named_once(block.key)
-    return pa.table({"block": np.full(len(place), table.column("block")[0].as_py(), np.int32), "key": block.key[place], "several": least < greatest})
+    return pa.table({"block": np.full(len(place), _number(table), np.int32), "key": block.key[place], "several": least < greatest})
 
 
 SURROUNDINGS = "block int, key long, around long, least long, greatest long, bytes binary"
 
 
-def _name_surroundings(table: pa.Table, shared: pa.Table) -> pa.Table:
-    block = _Block(table)
-    block.keep(shared.column("key").to_numpy() if shared.num_rows else np.zeros(0, np.int64))
+def _name_surroundings(table: pa.Table, known: pa.Table) -> pa.Table:
+    block = _Block(table, known)
+    block.keep(known.column("key").drop_null().to_numpy() if known.num_rows else np.zeros(0, np.int64))
     around = block.surroundings()
     place, least, greatest = block.named_once(around)
     data = block.data.tobytes()
-    number = table.column("block")[0].as_py() if table.num_rows else 0
     return pa.table({
-        "block": np.full(len(place), number, np.int32), "key": block.key[place], "around": around[place], "least": least, "greatest": greatest,
+        "block": np.full(len(place), _number(table), np.int32), "key": block.key[place], "around": around[place], "least": least, "greatest": greatest,
         "bytes": pa.array([data[a:b] for a, b in zip(block.begin[place].tolist(), block.end[place].tolist())], pa.binary()),
     })
 
@@ -138,14 +147,15 @@ def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         })
 
 
-def _remove(table: pa.Table, shared: pa.Table) -> pa.Table:
-    block = _Block(table)
+def _remove(table: pa.Table, known: pa.Table) -> pa.Table:
+    block = _Block(table, known)
+    shared = known.filter(pc.is_valid(known.column("around")))
     edge = np.zeros(len(block.data) + 1, np.int64)
     if shared.num_rows and len(block.at):
-        around, known = block.surroundings(), shared.column("around").to_numpy()
-        order = np.argsort(known)
-        slot = order[np.minimum(np.searchsorted(known, around, sorter=order), len(order) - 1)]
-        place = np.flatnonzero(known[slot] == around)
+        around, listed = block.surroundings(), shared.column("around").to_numpy()
+        order = np.argsort(listed)
+        slot = order[np.minimum(np.searchsorted(listed, around, sorter=order), len(order) - 1)]
+        place = np.flatnonzero(listed[slot] == around)
         lists = shared.column("first_docs").combine_chunks()
         length, values = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
         start = np.cumsum(length) - length
@@ -164,24 +174,36 @@ def _remove(table: pa.Table, shared: pa.Table) -> pa.Table:
     starts[head] = gone[head]
     runs = np.concatenate([[0], np.cumsum(starts)])
     a, b = block.first, block.first + block.sizes
+    size = pc.fill_null(pc.binary_length(table.column("text")), 0).to_numpy().astype(np.int64)
     return pa.table({
-        "doc_id": table.column("doc_id"), "n_bytes": block.sizes, "n_removed": total[b] - total[a], "n_spans": runs[b] - runs[a],
+        "doc_id": table.column("doc_id"), "n_bytes": size, "n_removed": np.where(block.copy, size, total[b] - total[a]),
+        "n_spans": np.where(block.copy, 1, runs[b] - runs[a]),
         "kept": pa.array([block.data[i:j][~gone[i:j]].tobytes() for i, j in zip(a, b)], pa.binary()),
     })
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """Documents of LENGTH bytes or more whose whole text a smaller document has."""
+    named = docs.where(F.octet_length("text") >= LENGTH).select("block", "doc_id", F.md5(F.col("text").cast("binary")).alias("name"))
+    first = named.groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    return named.join(first, "name").where("doc_id > first_id").select("block", F.col("doc_id").alias("copy"))
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Per document: its size, the bytes and stretches removed, and the bytes that are left."""
     docs = id_and_text(docs)
     blocks = 1 + docs.count() // DOCUMENTS_PER_BLOCK
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    copies = saved(whole_copies(docs), "copies")
     # all steps read the documents dealt out in the same way, which Spark does once
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).groupBy("block")
+    dealt = docs.groupBy("block")
+    known = lambda rows: dealt.cogroup(rows.unionByName(copies, allowMissingColumns=True).groupBy("block"))
     everywhere = Window.partitionBy("key")
-    anchors = dealt.applyInArrow(_name_anchors, "block int, key long, several boolean")
+    anchors = dealt.cogroup(copies.groupBy("block")).applyInArrow(_name_anchors, "block int, key long, several boolean")
     shared = anchors.withColumn("shared", (F.count("*").over(everywhere) > 1) | F.max("several").over(everywhere)).where("shared").select("block", "key")
-    around = dealt.cogroup(shared.groupBy("block")).applyInArrow(_name_surroundings, SURROUNDINGS)
+    around = known(shared).applyInArrow(_name_surroundings, SURROUNDINGS)
     first = around.repartition("key").sortWithinPartitions("key").mapInArrow(_first_documents, "block int, around long, first_docs array<long>")
-    return dealt.cogroup(first.groupBy("block")).applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return known(first).applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
