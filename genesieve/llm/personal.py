@@ -203,18 +203,20 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in square brackets; all other columns stay."""
     spans = saved(personal_spans(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("masked_id"), "spans"), "spans")
-    pairs = docs.join(spans, docs["doc_id"] == spans["masked_id"], "left")
+    # columns are named by table, since the documents may have some of the same names
+    original, found = docs["text"], spans["spans"]
     name = F.array(*map(F.lit, KINDS))
     state = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def step(done, span):
         # spans may overlap; what an earlier one covers is not written again
-        gap = F.when(span["start"] > done["at"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])).otherwise("")
+        gap = F.when(span["start"] > done["at"], F.substring(original, done["at"] + 1, span["start"] - done["at"])).otherwise("")
         label = F.when(span["end"] > done["at"], F.concat(F.lit("["), F.upper(name[span["kind"]]), F.lit("]"))).otherwise("")
         return F.struct(F.concat(done["text"], gap, label).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", state, step, rest))
+    rest = lambda done: F.concat(done["text"], F.substring(original, done["at"] + 1, F.length(original)))
+    text = F.when(found.isNull(), original).otherwise(F.aggregate(found, state, step, rest))
+    pairs = docs.join(spans, docs["doc_id"] == spans["masked_id"], "left")
     return pairs.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
