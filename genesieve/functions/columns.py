@@ -41,7 +41,7 @@ def parse_decimal(col) -> Column:
 
 def strip_carriage_return(col) -> Column:
     """Drops one trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(_c(col), "\r$", "")
+    return F.regexp_replace(_c(col), r"\r\z", "")
 
 
 def normalize_contig(col) -> Column:

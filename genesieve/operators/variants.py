@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from genesieve.functions import columns as C
 from genesieve.model import CALL_COLUMNS, KEY
 from genesieve.operators import vcf as V
+from genesieve.session import bounded_broadcast
+
+# Longest list of chromosome and contig names that is broadcast.
+MAX_CHROMOSOMES = 100_000
 
 
 def normalize_variants(records: DataFrame) -> DataFrame:
@@ -137,9 +141,11 @@ def keep_carriers(calls: DataFrame, aaf: float | None = None) -> DataFrame:
 
 
 def restrict_to_chromosomes(df: DataFrame, chromosomes: DataFrame) -> DataFrame:
-    """Rows whose chromosome is one of ``chromosomes`` (a one-column DataFrame);
-    a semi-join, so no chromosome list is collected on the driver."""
-    return df.join(chromosomes.select("chromosome"), "chromosome", "left_semi")
+    """Rows whose chromosome is one of ``chromosomes`` (a one-column DataFrame).
+    The list is broadcast behind a check of its size, so the calls are not
+    shuffled on a few chromosome names."""
+    known = bounded_broadcast(chromosomes.select("chromosome").distinct(), MAX_CHROMOSOMES)
+    return df.join(known, "chromosome", "left_semi")
 
 
 def carrier_calls(

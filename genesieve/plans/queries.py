@@ -471,6 +471,21 @@ def write_variant_report(spark, base_dir):
     return written
 
 
+def report_file_listing(spark, base_dir):
+    """Writes every genome-wide report and lists each with its sample label and
+    the number of rows found in it."""
+    return write_variant_report(spark, base_dir).join(sample_label(spark, base_dir), "file_name").select("file_name", "path", "label", "n_rows")
+
+
+def write_panel_reports(spark, base_dir):
+    """Writes one report per VCF file and gene panel and lists each with the
+    number of rows found in it."""
+    from genesieve.plans import jobs
+
+    written = jobs.run_gene_panel(spark, base_dir, _job_dir(spark, "panel_reports"))
+    return written.select("file_name", "panel_name", "path", "n_rows")
+
+
 def ingest_vcf_table(spark, base_dir):
     """Loads every valid VCF file into a chromosome-partitioned call table
     under the shared checkpoint folder and returns the table."""

@@ -94,11 +94,18 @@ def load_cohort(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Coh
     def read(name):
         return spark.read.format(fmt).load(table_path(base_dir, name))
 
+    def catalogue(name):
+        """A catalogue of known variants, or None where the cohort has none."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return None
+        return read_annotation(spark, table_path(base_dir, name), name, fmt)
+
     annotations = Annotations(
         consequences=read_annotation(spark, table_path(base_dir, "consequences"), "consequences", fmt),
         dbnsfp=read_annotation(spark, table_path(base_dir, "dbnsfp"), "dbnsfp", fmt),
-        clinvar=read_annotation(spark, table_path(base_dir, "clinvar"), "clinvar", fmt),
-        hgmd=read_annotation(spark, table_path(base_dir, "hgmd"), "hgmd", fmt),
+        clinvar=catalogue("clinvar"),
+        hgmd=catalogue("hgmd"),
     )
     vcf_lines = require_columns(read("vcf_lines"), "vcf_lines", ["file_name", "line_no", "value"])
     vcf_files = require_columns(read("vcf_files"), "vcf_files", ["file_name", "biospecimen_id"])

@@ -154,19 +154,22 @@ def stream_carrier_counts(
             .agg(F.max((F.col("adjusted_calls") == F.array(F.lit(1), F.lit(1))).cast("int")).alias("hom"))
         )
         delta_path = f"{state_dir}/deltas/v={batch_id}"
-        if _read_parquet(spark, delta_path) is None:
+        if not _exists(spark, f"{delta_path}/_SUCCESS"):
             contrib = _read_by_sample(spark, f"{state_dir}/contrib")
             plus = fresh.select(*KEY, F.lit(1).alias("d_carriers"), F.col("hom").alias("d_hom"))
             if contrib is not None:
-                withdrawn = contrib.join(changed.select("sample"), "sample", "left_semi")
+                withdrawn = contrib.where("chromosome IS NOT NULL").join(changed.select("sample"), "sample", "left_semi")
                 minus = withdrawn.select(*KEY, F.lit(-1).alias("d_carriers"), (-F.col("hom")).alias("d_hom"))
                 plus = plus.unionByName(minus)
             delta = plus.groupBy(*KEY).agg(
                 F.sum("d_carriers").cast("bigint").alias("d_carriers"), F.sum("d_hom").cast("bigint").alias("d_hom")
             )
             delta.write.mode("overwrite").parquet(delta_path)
+        # A row without a key marks an upload that carries nothing, so that it
+        # too replaces what the sample's earlier upload contributed.
+        marker = changed.select("sample")
         (
-            fresh.write.mode("overwrite")
+            fresh.unionByName(marker, allowMissingColumns=True).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sample")
             .parquet(f"{state_dir}/contrib")

@@ -59,9 +59,12 @@ def test_missing_values_are_dashes(spark, data_root):
 def test_ingest_is_restartable(spark, data_root):
     base = os.path.join(data_root, "odd")
     table = tempfile.mkdtemp(prefix="calls-")
-    first = jobs.ingest_vcf_table(spark, base, table, batch_files=2)
+    first = jobs.ingest_vcf_table(spark, base, table)
     n = first.count()
-    again = jobs.ingest_vcf_table(spark, base, table, batch_files=2)
+    # A stop before the commit, after which one of the batch's files counts as new.
+    marker = os.path.join(table, "_committed", "0", "_SUCCESS")
+    os.rename(marker, marker + "-gone")
+    again = jobs.ingest_vcf_table(spark, base, table)
     assert again.count() == n
     assert again.select("file_name", "line_no").distinct().count() == n
     assert n == Q.parse_vcf_records(spark, base).count()
@@ -98,3 +101,24 @@ def test_gene_list_reader(spark):
     rows = read_gene_lists(spark, path).select("panel_name", "line_no", C.clean_gene_symbol("value").alias("s")).orderBy("line_no").collect()
     assert [r["panel_name"] for r in rows] == ["cardio"] * 3
     assert [r["s"] for r in rows] == ["GENEA", "GENEB", "GENEC "]
+
+
+def test_restart_on_another_day_keeps_one_report_each(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="reports-")
+    spark.createDataFrame([(dt.date(2024, 5, 1),)], "run_date date").write.parquet(f"{out}/_run_date")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        written = jobs.run_gene_panel(spark, base, out).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert written and all(os.path.basename(r["path"]).startswith("2024-05-01_") for r in written)
+    want = {(r["file_name"], r["panel_name"]): r["count"] for r in Q.filter_gene_panel(spark, base).groupBy("file_name", "panel_name").count().collect()}
+    assert {(r["file_name"], r["panel_name"]): r["n_rows"] for r in written if r["n_rows"]} == want
+    assert max(want.values()) > 2
+    assert all(len(_read_report(r["path"])) == r["n_rows"] + 1 for r in written)
+
+
+def test_names_that_differ_in_one_sign_have_folders_of_their_own(spark):
+    names = spark.createDataFrame([("s/x.vcf",), ("s_x.vcf",), ("s x.vcf",)], "n string")
+    assert names.select(jobs._safe("n")).distinct().count() == 3

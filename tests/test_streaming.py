@@ -81,3 +81,19 @@ def test_upload_windows_restart_gives_same_result(spark):
     # A second start on the same checkpoint finds no new input and changes nothing.
     U.upload_windows(stream, os.path.join(out, "w"), os.path.join(out, "ckpt"))
     assert _windows(spark, os.path.join(out, "w")) == first == _expected(rows)
+
+
+def test_upload_without_carriers_replaces_the_earlier_one(spark):
+    """Three made-up uploads of one sample: a carrier, none, and the carrier again."""
+    head = ["##fileformat=VCFv4.2", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tB1"]
+    record = "chr1\t100\t.\tA\tG\t50\tPASS\t.\tGT:AD:DP\t{}"
+    calls = {"a": "0/1:10,10:20", "b": "0/0:20,0:20", "c": "0/1:10,10:20"}
+    lines = [(f, i + 1, v) for f, call in calls.items() for i, v in enumerate([*head, record.format(call)])]
+    lines = spark.createDataFrame(lines, "file_name string, line_no bigint, value string")
+    rows = [(f, "S1", "B1", _at(2025, 1, 1), _at(2025, 1, d)) for d, f in enumerate(calls, 2)]
+    schema = "chromosome string, original_canonical boolean, start bigint, consequence array<string>"
+    schema += "".join(f", {c} string" for c in ("reference", "alternate", "vep_impact", "symbol", "ensembl_gene_id", "refseq_mrna_id", "hgvsc", "hgvsp"))
+    consequences = spark.createDataFrame([("1", True, 100, [], *[None] * 8)], schema)
+    state = tempfile.mkdtemp(prefix="counts-")
+    U.stream_carrier_counts(_stage(spark, rows, 1), lines, consequences, state, tempfile.mkdtemp(prefix="ckpt-"))
+    assert [tuple(r) for r in U.latest_counts(spark, state).select("start", "n_carriers").collect()] == [(100, 1)]
