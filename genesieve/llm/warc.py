@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, IsNull
 
-from genesieve.llm.storage import shared_path
+from genesieve.llm.storage import saved, shared_path
 
 END = "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -63,7 +63,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     ).withColumns({"digest": base32_sha1(F.col("html")), "payload_length": F.octet_length("html")})
-    pages = pages.join(revisits(pages.drop("url", "html"), least_bytes), F.col("page_id") == F.col("revisit_id"), "left")
+    # written first, so that Spark knows their size and need not shuffle the pages for a few of them
+    known = saved(revisits(pages.drop("url", "html"), least_bytes), "revisits")
+    pages = pages.join(known, F.col("page_id") == F.col("revisit_id"), "left")
     again = F.col("first_page").isNotNull()
     uri = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     address = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "%", "%25"), "\r", "%0D"), "\n", "%0A")
