@@ -34,6 +34,12 @@ def latest_uploads(manifest: DataFrame, status: DataFrame) -> DataFrame:
     return best.select(F.col("b.file_name").alias("file_name"), F.col("biospecimen_id").alias("sample"))
 
 
+def only_files(vcf: V.VcfInput, files: DataFrame) -> V.VcfInput:
+    """The input limited to ``files``, so that records of others are dropped
+    before they are decoded or joined."""
+    return V.VcfInput(vcf.lines, vcf.status.join(files.select("file_name"), "file_name", "left_semi"))
+
+
 def tag_samples(calls: DataFrame, latest: DataFrame) -> DataFrame:
     """Calls of latest-upload files only, with the manifest sample id."""
     return calls.join(latest, "file_name")
@@ -244,33 +250,26 @@ def known_pathogenic_carriers(carriers: DataFrame, clinvar_rows: DataFrame, hgmd
 def threshold_sweep(vcf: V.VcfInput, annotations: Annotations, params: FilterParams, mafs) -> DataFrame:
     """Report size per valid file at each population frequency threshold.
 
-    The joins run once; each threshold only re-evaluates the rarity test on the
-    joined rows (a rescue keeps a row at every threshold)."""
-    mafs = [float(m) for m in mafs]
+    The joins run once, and their rows are counted once for all thresholds (a
+    rescue keeps a row at every threshold)."""
     flagged = P.prioritize(P.pipeline_calls(vcf, params), annotations, params)
-    rescued = F.lit(False)
+    known = F.lit(False)
     if params.use_clinvar:
-        rescued = rescued | F.col("VariationID").isNotNull()
+        known = known | F.col("VariationID").isNotNull()
     if params.use_hgmd:
-        rescued = rescued | F.col("HGMDID").isNotNull()
-    ratio = F.col("PredCountRatio_D2T")
-    damaging = ratio.isNull() | ratio.between(F.lit(params.dpc_l), F.lit(params.dpc_u))
-    m = F.col("maf")
-    per = flagged.select("file_name", *KEY, "max_gnomad_topmed", damaging.alias("damaging"), rescued.alias("rescued"))
-    per = per.withColumn("maf", F.explode(F.array(*[F.lit(x) for x in mafs])))
-    kept = per.where(((F.col("max_gnomad_topmed") < m) & F.col("damaging")) | F.col("rescued"))
-    counts = kept.groupBy("file_name", "maf").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct(*KEY).alias("n_variants")
-    )
-    files = vcf.status.where(F.col("status") == "valid").select(
-        "file_name", F.explode(F.array(*[F.lit(x) for x in mafs])).alias("maf")
-    )
-    return files.join(counts, ["file_name", "maf"], "left").select(
-        "file_name",
-        "maf",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce("n_variants", F.lit(0)).cast("bigint").alias("n_variants"),
-    )
+        known = known | F.col("HGMDID").isNotNull()
+    mafs = [F.lit(float(m)) for m in mafs]
+    reported = [((F.col("max_gnomad_topmed") < m) & P.is_damaging(params)) | known for m in mafs]
+    rows = [f"rows_{i}" for i in range(len(mafs))]
+    per_variant = flagged.groupBy("file_name", *KEY).agg(*[F.count_if(r).alias(n) for r, n in zip(reported, rows)])
+    totals = [c for n in rows for c in (F.sum(n).alias(n), F.count_if(F.col(n) > 0).alias(f"variants_{n}"))]
+    per_file = per_variant.groupBy("file_name").agg(*totals)
+    counts = F.array(*[
+        F.struct(m.alias("maf"), F.coalesce(n, F.lit(0)).alias("n_rows"), F.coalesce(f"variants_{n}", F.lit(0)).alias("n_variants"))
+        for m, n in zip(mafs, rows)
+    ])
+    files = vcf.status.where(F.col("status") == "valid").select("file_name")
+    return files.join(per_file, "file_name", "left").select("file_name", F.inline(counts))
 
 
 def _two_latest(manifest: DataFrame, status: DataFrame) -> DataFrame:

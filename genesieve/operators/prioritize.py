@@ -1,10 +1,9 @@
 """The prioritisation joins and the end-to-end filters.
 
-All joins are equi-joins on the variant key.  The first (calls with canonical
-consequences) hash-partitions its output by the key; the following left joins
-use the same key, so the left side keeps that partitioning and only the
-annotation tables are shuffled to meet it.  Skewed keys (a variant carried by a
-large share of samples) are split by Spark's adaptive skew-join handling.
+The annotation tables are joined to each other first, on the variant key, and
+rows that no call could be reported for are dropped.  The calls meet the result
+in one last join.  It has a shuffle of its own on both sides, so adaptive
+execution can split a variant that a large share of all samples carries.
 
 Nothing is de-duplicated: a call matched by k consequences and m ClinVar rows
 gives k x m rows, as the report promises.
@@ -48,13 +47,17 @@ def join_damage_scores(df: DataFrame, scores: DataFrame) -> DataFrame:
     return df.join(scores, KEY, "left").select(*df.columns, *SCORE_COLUMNS)
 
 
+def is_damaging(params: FilterParams) -> F.Column:
+    """Whether the damage ratio is NULL or within [dpc_l, dpc_u] (inclusive)."""
+    ratio = F.col("PredCountRatio_D2T")
+    return ratio.isNull() | ratio.between(F.lit(params.dpc_l), F.lit(params.dpc_u))
+
+
 def flag_rare_damaging(df: DataFrame, params: FilterParams) -> DataFrame:
     """flag = 1 when the population frequency is below ``maf`` (strict) and the
     damage ratio is NULL or within [dpc_l, dpc_u] (inclusive); else 0."""
-    ratio = F.col("PredCountRatio_D2T")
     rare = F.col("max_gnomad_topmed") < F.lit(params.maf)
-    damaging = ratio.isNull() | ratio.between(F.lit(params.dpc_l), F.lit(params.dpc_u))
-    flag = F.when(rare & damaging, 1).otherwise(0)
+    flag = F.when(rare & is_damaging(params), 1).otherwise(0)
     return df.withColumn("flag", flag)
 
 
@@ -87,24 +90,65 @@ def report_columns(params: FilterParams, leading=("file_name",)) -> list[str]:
     return cols
 
 
-def prioritize(calls: DataFrame, annotations: Annotations, params: FilterParams) -> DataFrame:
-    """Genome-wide prioritisation of carrier calls, before the final filter:
-    J1 (canonical consequences), J2 (damage scores), the rare-damaging flag and
-    the chosen known-source rescues.  Keeps line_no and flag."""
+def _known_columns(params: FilterParams) -> list[str]:
+    """Id columns of the chosen known sources; a value in one rescues the row."""
+    return ["VariationID"] * params.use_clinvar + ["HGMDID"] * params.use_hgmd
+
+
+def annotate_variants(csq: DataFrame, annotations: Annotations, params: FilterParams, panels: DataFrame | None = None) -> DataFrame:
+    """The given consequences with damage scores and the chosen known sources,
+    a row per combination.  With ``panels``, ``csq`` has a panel_name and the
+    known sources are limited to each panel's genes."""
     if params.use_clinvar and annotations.clinvar is None:
         raise ValueError("ClinVar is a chosen known source but no ClinVar table was given")
     if params.use_hgmd and annotations.hgmd is None:
         raise ValueError("HGMD is a chosen known source but no HGMD table was given")
-    csq = A.canonical_consequences(annotations.consequences)
-    df = join_consequences(calls, csq)
-    df = flag_rare_damaging(join_damage_scores(df, A.damage_scores(annotations.dbnsfp)), params)
+    df = join_damage_scores(csq, A.damage_scores(annotations.dbnsfp))
+    keys = KEY if panels is None else ["panel_name", *KEY]
     if params.use_clinvar:
-        df = join_clinvar(df, A.pathogenic_clinvar(annotations.clinvar))
+        clinvar = annotations.clinvar
+        known = A.pathogenic_clinvar(clinvar) if panels is None else A.panel_pathogenic_clinvar(clinvar, panels)
+        df = df.join(known, keys, "left").select(*df.columns, *CLINVAR_COLUMNS)
     if params.use_hgmd:
-        df = join_hgmd(df, A.disease_mutations(annotations.hgmd))
+        hgmd = annotations.hgmd
+        known = A.disease_mutations(hgmd) if panels is None else A.panel_disease_mutations(hgmd, panels)
+        df = df.join(known, keys, "left").select(*df.columns, *HGMD_COLUMNS)
     return df
 
 
+def reportable(annotated: DataFrame, params: FilterParams) -> DataFrame:
+    """Annotated variants that are damaging or known, so that a call can pass."""
+    test = is_damaging(params)
+    for column in _known_columns(params):
+        test = test | F.col(column).isNotNull()
+    return annotated.where(test)
+
+
+def join_annotated(calls: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Inner join of calls and annotated variants on the variant key.
+
+    The hash of the key is a join column too.  ``annotated`` comes partitioned
+    by the key alone, and Spark would join it in place, in a stage where it
+    can't split a common variant; with the hash, both sides are shuffled for
+    this join.  Rows are also sorted faster by a number than by text."""
+    variant = F.xxhash64(*KEY).alias("_variant")
+    return annotated.select("*", variant).join(calls.select("*", variant), ["_variant", *KEY]).drop("_variant")
+
+
+def flag_reported(df: DataFrame, params: FilterParams) -> DataFrame:
+    """The rare-damaging flag, raised where a chosen known source matched."""
+    df = flag_rare_damaging(df, params)
+    if params.use_clinvar:
+        df = rescue_clinvar(df)
+    return rescue_hgmd(df) if params.use_hgmd else df
+
+
+def prioritize(calls: DataFrame, annotations: Annotations, params: FilterParams) -> DataFrame:
+    """Carrier calls with their annotations and flag, before the final filter."""
+    annotated = annotate_variants(A.canonical_consequences(annotations.consequences), annotations, params)
+    return flag_reported(join_annotated(calls, annotated), params)
+
+
 def pipeline_calls(vcf: V.VcfInput, params: FilterParams) -> DataFrame:
     """Carrier calls feeding the filters.  The restriction to annotated
     chromosomes is left out: the inner join with canonical consequences on the
@@ -112,11 +156,18 @@ def pipeline_calls(vcf: V.VcfInput, params: FilterParams) -> DataFrame:
     return VR.carrier_calls(vcf, None, params.aaf)
 
 
+def report_calls(calls: DataFrame, annotations: Annotations, params: FilterParams) -> DataFrame:
+    """The given carrier calls that are rare and predicted damaging, or rescued
+    by a chosen known source."""
+    annotated = annotate_variants(A.canonical_consequences(annotations.consequences), annotations, params)
+    flagged = flag_reported(join_annotated(calls, reportable(annotated, params)), params)
+    return keep_flagged(flagged).select(*report_columns(params))
+
+
 def filter_genome_wide(vcf: V.VcfInput, annotations: Annotations, params: FilterParams = FilterParams()) -> DataFrame:
     """Carrier calls of every valid file that are rare and predicted damaging,
     or rescued by a chosen known source, across all genes."""
-    flagged = prioritize(pipeline_calls(vcf, params), annotations, params)
-    return keep_flagged(flagged).select(*report_columns(params))
+    return report_calls(pipeline_calls(vcf, params), annotations, params)
 
 
 def filter_gene_panel(
@@ -132,16 +183,10 @@ def filter_gene_panel(
     the row's symbol."""
     if panels is None:
         panels = A.panel_symbols(gene_panels)
-    calls = pipeline_calls(vcf, params)
     csq = A.panel_consequences(annotations.consequences, panels)
-    df = join_consequences(calls, csq, extra_keys=["panel_name"])
-    df = flag_rare_damaging(join_damage_scores(df, A.damage_scores(annotations.dbnsfp)), params)
-    keys = ["panel_name", *KEY]
-    if params.use_clinvar:
-        df = join_clinvar(df, A.panel_pathogenic_clinvar(annotations.clinvar, panels), keys)
-    if params.use_hgmd:
-        df = join_hgmd(df, A.panel_disease_mutations(annotations.hgmd, panels), keys)
-    return keep_flagged(df).select(*report_columns(params, leading=("file_name", "panel_name")))
+    annotated = reportable(annotate_variants(csq, annotations, params, panels), params)
+    flagged = flag_reported(join_annotated(pipeline_calls(vcf, params), annotated), params)
+    return keep_flagged(flagged).select(*report_columns(params, leading=("file_name", "panel_name")))
 
 
 def rescue_clinvar(df: DataFrame) -> DataFrame:

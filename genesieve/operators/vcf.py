@@ -78,18 +78,20 @@ def file_status(lines: DataFrame, manifest: DataFrame | None = None) -> DataFram
     status: 'missing' (no lines), 'not_vcf' (line 1 is not a fileformat line or
     there is no #CHROM line), 'header_only' (no record lines) or 'valid'.
     Also counts record and malformed lines and keeps the header's sample names.
-    Works on raw lines: one pass, partially aggregated per file before the
-    shuffle, so a file holding many lines costs no single task more than its
-    share of the scan."""
+    Works on raw lines.  They are counted with numbers and flags alone, so Spark
+    aggregates by hash, without sorting text, and partially before the shuffle:
+    a file holding many lines costs no single task more than its share of the
+    scan.  Header lines, a few per file, are gathered apart."""
     v = F.col("value")
     record = _is_record(v)
     per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, v)).alias("first_line"),
-        F.min(F.when(v.startswith(HEADER_PREFIX), F.struct("line_no", "value"))).alias("header"),
-        F.sum(F.when(record, 1).otherwise(0)).cast("bigint").alias("n_records"),
-        F.sum(F.when(record & ~_is_well_formed(v), 1).otherwise(0)).cast("bigint").alias("n_malformed"),
+        F.max((F.col("line_no") == 1) & v.startswith(FILEFORMAT_PREFIX)).alias("has_format_line"),
+        F.count_if(record).alias("n_records"),
+        F.count_if(record & ~_is_well_formed(v)).alias("n_malformed"),
         F.count(F.lit(1)).alias("n_lines"),
     )
+    headers = lines.where(v.startswith(HEADER_PREFIX)).groupBy("file_name").agg(F.min(F.struct("line_no", "value")).alias("header"))
+    per_file = per_file.join(headers, "file_name", "left")
     if manifest is not None:
         registered = manifest.select("file_name").distinct()
         per_file = per_file.join(registered, "file_name", "full_outer")
@@ -97,7 +99,7 @@ def file_status(lines: DataFrame, manifest: DataFrame | None = None) -> DataFram
     status = (
         F.when(F.coalesce(F.col("n_lines"), F.lit(0)) == 0, "missing")
         .when(
-            ~F.coalesce(F.col("first_line").startswith(FILEFORMAT_PREFIX), F.lit(False))
+            ~F.coalesce("has_format_line", F.lit(False))
             | F.col("header").isNull(),
             "not_vcf",
         )

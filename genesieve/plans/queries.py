@@ -320,7 +320,7 @@ def genomic_sort(spark, base_dir):
 def _cohort_calls(spark, base_dir):
     tables, vcf = open_cohort(spark, base_dir)
     latest = CO.latest_uploads(tables.vcf_files, vcf.status)
-    carriers = VR.carrier_calls(vcf, A.annotated_chromosomes(tables.consequences))
+    carriers = VR.carrier_calls(CO.only_files(vcf, latest), A.annotated_chromosomes(tables.consequences))
     return tables, vcf, latest, CO.tag_samples(carriers, latest)
 
 
@@ -358,7 +358,7 @@ def approx_depth_quantiles(spark, base_dir):
 def filter_latest_uploads(spark, base_dir):
     tables, vcf = open_cohort(spark, base_dir)
     latest = CO.latest_uploads(tables.vcf_files, vcf.status)
-    report = P.filter_genome_wide(vcf, tables.annotations, BOTH_SOURCES)
+    report = P.filter_genome_wide(CO.only_files(vcf, latest), tables.annotations, BOTH_SOURCES)
     return CO.latest_upload_rows(report, latest)
 
 
@@ -408,15 +408,13 @@ def reupload_report_diff(spark, base_dir):
 def panel_diagnostic_yield(spark, base_dir):
     tables, vcf = open_cohort(spark, base_dir)
     latest = CO.latest_uploads(tables.vcf_files, vcf.status)
-    panel_rows = P.filter_gene_panel(vcf, tables.annotations, tables.gene_panels, BOTH_SOURCES)
+    panel_rows = P.filter_gene_panel(CO.only_files(vcf, latest), tables.annotations, tables.gene_panels, BOTH_SOURCES)
     return CO.panel_diagnostic_yield(panel_rows, latest, tables.gene_panels)
 
 
 def study_report_summary(spark, base_dir):
     tables, vcf = open_cohort(spark, base_dir)
-    latest = CO.latest_uploads(tables.vcf_files, vcf.status)
-    report = CO.latest_upload_rows(P.filter_genome_wide(vcf, tables.annotations, BOTH_SOURCES), latest)
-    return CO.study_report_summary(tables.vcf_files, vcf.status, report)
+    return CO.study_report_summary(tables.vcf_files, vcf.status, filter_latest_uploads(spark, base_dir))
 
 
 def sample_concordance_pairs(spark, base_dir):
