@@ -7,7 +7,8 @@ central documents of such a crowded region are added to all of its parts, becaus
 other more than from their common source.
 
 Within a part, the full shingle sets of its members are compared, so every link is exact. Only the links that hold the
-part together are passed on. Documents with equal sets are one member from the start.
+part together are passed on. Documents with equal sets are one member from the start. The first trees already join most
+groups; in the others, parts whose members are all in one group have nothing to add and are left out.
 
 ASCII letters count the same in either case. A text with fewer words than a shingle has them all as its one shingle.
 Null and word-less texts have no shingles and no links. Columns other than ``doc_id`` and ``text`` are ignored."""
@@ -27,6 +28,8 @@ from genesieve.llm.text import as_bytes, id_and_text, mix, slices, span_hashes,
 from genesieve.operators.components import component_stars
 
 TREES = 16
+#: Trees that are searched first.
+FIRST_TREES = 4
 #: Leading values that documents share at least, and at most.
 SHALLOW, DEEP = 4, 16
 HASHES = TREES * SHALLOW
@@ -97,11 +100,11 @@ def _signatures(words: int):
 LEVELS = (DEEP - SHALLOW) // 4 + 1
 
 
-def forest_parts(members: DataFrame) -> DataFrame:
-    """Which documents to compare: (part, doc_id), from the paths of one document per distinct set.
+def forest_parts(members: DataFrame, first: int, last: int) -> DataFrame:
+    """Which documents to compare: (part, doc_id), from the paths of one document per distinct set in some of the trees.
 
     A path holds hashes of the first 4, 8, 12 and 16 values of a tree's order, so equal hashes mean equal beginnings."""
-    tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("paths", t * LEVELS + 1, LEVELS)))
+    tree = F.posexplode(F.transform(F.sequence(F.lit(first), F.lit(last)), lambda t: F.slice("paths", t * LEVELS + 1, LEVELS)))
     nodes = members.select("doc_id", tree.alias("tree", "path"))
     nodes = saved(nodes.select("doc_id", *(F.xxhash64("tree", F.col("path")[k]).alias(f"p{k}") for k in range(LEVELS))), "forest")
     # a region with the same members as one in another tree needs no second look
@@ -191,6 +194,13 @@ def _part_links(percent: int):
     return run
 
 
+def unsettled(parts: DataFrame, stars: DataFrame) -> DataFrame:
+    """The parts whose members are not all in one group yet, with all their members."""
+    group = F.coalesce("b", "doc_id")
+    grouped = parts.join(stars, F.col("doc_id") == F.col("a"), "left").groupBy("part").agg(F.min(group).alias("least"), F.max(group).alias("most"))
+    return parts.join(grouped.where("least < most").select("part"), "part", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Per document: the size of its shingle set and the smallest id in its group (``component_id``)."""
     docs = id_and_text(docs)
@@ -198,10 +208,15 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     signed = saved(docs.mapInArrow(_signatures(rule.words), schema), "signatures")
     equal = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     members = signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    parts = forest_parts(members)
-    sets = docs.join(parts, "doc_id").select("part", "doc_id", "text").mapInArrow(_part_sets(rule.words), "part long, doc_id long, shingles binary")
-    links = sets.repartition("part").sortWithinPartitions("part").mapInArrow(_part_links(rule.percent), "a long, b long")
-    stars = component_stars(links).select(F.col("a").alias("first_id"), F.col("b").alias("smallest"))
+    stars = None
+    for first, last in ((0, FIRST_TREES - 1), (FIRST_TREES, TREES - 1)):
+        parts = forest_parts(members, first, last)
+        if stars is not None:
+            parts = unsettled(saved(parts, "parts"), stars)
+        sets = docs.join(parts, "doc_id").select("part", "doc_id", "text").mapInArrow(_part_sets(rule.words), "part long, doc_id long, shingles binary")
+        found = sets.repartition("part").sortWithinPartitions("part").mapInArrow(_part_links(rule.percent), "a long, b long")
+        stars = component_stars(found if stars is None else found.unionByName(stars))
+    stars = stars.select(F.col("a").alias("first_id"), F.col("b").alias("smallest"))
     first = equal.join(stars, "first_id", "left").select("set_a", "set_b", F.coalesce("smallest", "first_id").alias("component"))
     found = signed.drop("paths").join(first, ["set_a", "set_b"], "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
