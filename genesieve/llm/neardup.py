@@ -102,14 +102,15 @@ LEVELS = (DEEP - SHALLOW) // 4 + 1
 
 def forest_parts(members: DataFrame, first: int, last: int) -> DataFrame:
     """Which documents to compare: (part, doc_id), from the paths of one document per distinct set in some of the trees.
+    Regions whose members all have the same ``joined``, the group that they are in so far, are left out.
 
     A path holds hashes of the first 4, 8, 12 and 16 values of a tree's order, so equal hashes mean equal beginnings."""
     tree = F.posexplode(F.transform(F.sequence(F.lit(first), F.lit(last)), lambda t: F.slice("paths", t * LEVELS + 1, LEVELS)))
-    nodes = members.select("doc_id", tree.alias("tree", "path"))
-    nodes = saved(nodes.select("doc_id", *(F.xxhash64("tree", F.col("path")[k]).alias(f"p{k}") for k in range(LEVELS))), "forest")
+    nodes = members.select("doc_id", "joined", tree.alias("tree", "path"))
+    nodes = saved(nodes.select("doc_id", "joined", *(F.xxhash64("tree", F.col("path")[k]).alias(f"p{k}") for k in range(LEVELS))), "forest")
     # a region with the same members as one in another tree needs no second look
     who = F.expr("bit_xor(xxhash64(doc_id))").alias("who")
-    regions = saved(nodes.groupBy("p0").agg(F.count("*").alias("n"), who, F.min("doc_id").alias("least")).where("n > 1"), "regions")
+    regions = saved(nodes.groupBy("p0").agg(F.count("*").alias("n"), who, F.min("doc_id").alias("least"), F.expr("min(joined) < max(joined)").alias("open")).where("open"), "regions")
     small = regions.where(F.col("n") <= PART).groupBy("n", "who", "least").agg(F.min("p0").alias("p0"))
     parts = nodes.join(small.select("p0"), "p0").select(F.col("p0").alias("part"), "doc_id")
     large = regions.where(F.col("n") > PART).select("p0", "n")
@@ -210,7 +211,10 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     members = signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     stars = None
     for first, last in ((0, FIRST_TREES - 1), (FIRST_TREES, TREES - 1)):
-        parts = forest_parts(members, first, last)
+        grouped = members.withColumn("joined", F.col("doc_id"))
+        if stars is not None:
+            grouped = members.join(stars, F.col("doc_id") == F.col("a"), "left").withColumn("joined", F.coalesce("b", "doc_id"))
+        parts = forest_parts(grouped, first, last)
         if stars is not None:
             parts = unsettled(saved(parts, "parts"), stars)
         sets = docs.join(parts, "doc_id").select("part", "doc_id", "text").mapInArrow(_part_sets(rule.words), "part long, doc_id long, shingles binary")
