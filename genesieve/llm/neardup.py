@@ -10,6 +10,10 @@ Within a part, the full shingle sets of its members are compared, so every link
 part together are passed on. Documents with equal sets are one member from the start. The first trees already join most
 groups; in the others, parts whose members are all in one group have nothing to add and are left out.
 
+The parts of a crowded region can separate two similar documents. If its members are still in several groups, they are
+therefore searched once more, by shingle: two similar sets always share one among the rarest of each. All that hold such
+a shingle are compared, unless they are in one group.
+
 ASCII letters count the same in either case. A text with fewer words than a shingle has them all as its one shingle.
 Null and word-less texts have no shingles and no links. Columns other than ``doc_id`` and ``text`` are ignored."""
 
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,8 @@ HASHES = TREES * SHALLOW
 #: Members of a part, and central documents that are added to it.
 PART = 400
 CENTRAL = 8
+#: Cells of the table that tells common shingles from rare ones.
+RARITY = 1 << 20
 #: Cells of the member-by-shingle table that are multiplied at once.
 CELLS = 8 << 20
 
@@ -100,8 +107,9 @@ def _signatures(words: int):
 LEVELS = (DEEP - SHALLOW) // 4 + 1
 
 
-def forest_parts(members: DataFrame, first: int, last: int) -> DataFrame:
+def forest_parts(members: DataFrame, first: int, last: int) -> tuple[DataFrame, DataFrame | None]:
     """Which documents to compare: (part, doc_id), from the paths of one document per distinct set in some of the trees.
+    Then the crowded regions, whole, in the same form; None if there are none.
     Regions whose members all have the same ``joined``, the group that they are in so far, are left out.
 
     A path holds hashes of the first 4, 8, 12 and 16 values of a tree's order, so equal hashes mean equal beginnings."""
@@ -115,7 +123,7 @@ def forest_parts(members: DataFrame, first: int, last: int) -> DataFrame:
     parts = nodes.join(small.select("p0"), "p0").select(F.col("p0").alias("part"), "doc_id")
     large = regions.where(F.col("n") > PART).select("p0", "n")
     if large.isEmpty():
-        return parts
+        return parts, None
     crowded = nodes.join(large, "p0")
     for k in range(1, LEVELS):
         crowded = crowded.join(crowded.groupBy(f"p{k}").agg(F.count("*").alias(f"n{k}")), f"p{k}")
@@ -131,7 +139,72 @@ def forest_parts(members: DataFrame, first: int, last: int) -> DataFrame:
     crowded = saved(crowded.select("p0", part.alias("part"), "doc_id", centrality.alias("centrality")), "crowded")
     central = crowded.groupBy("p0", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CENTRAL))).agg(F.max_by("doc_id", "centrality").alias("doc_id"))
     joined = crowded.select("p0", "part").distinct().join(central, "p0").select("part", "doc_id")
-    return parts.unionByName(crowded.select("part", "doc_id")).unionByName(joined)
+    return parts.unionByName(crowded.select("part", "doc_id")).unionByName(joined), crowded.select(F.col("p0").alias("part"), "doc_id")
+
+
+def _shingle_counts(words: int):
+    """How many sets of a task hold the shingles of each cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(RARITY, np.int64)
+        for batch in slices(batches):
+            shingles, _ = shingle_sets(as_bytes(batch.column("text")), words)
+            count += np.bincount((shingles % np.uint64(RARITY)).astype(np.int64), minlength=RARITY)
+        cell = np.flatnonzero(count)
+        yield pa.record_batch({"cell": cell, "n": count[cell]})
+
+    return run
+
+
+def _rarest_shingles(rule: Rule, count: np.ndarray):
+    """So many of each set's rarest shingles that any similar set has one of them among its own. Of two similar sets,
+    the smaller one needs fewer; these are marked ``few``. Any order that is the same for all sets will do, so it is no
+    harm that shingles share the cells of ``count``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            shingles, first = shingle_sets(as_bytes(batch.column("text")), rule.words)
+            size = np.diff(first)
+            owner = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((shingles, count[(shingles % np.uint64(RARITY)).astype(np.int64)], owner))
+            nth = np.arange(len(owner)) - first[owner]
+            # size - ceil(least overlap) + 1, with a partner of any size and with one that is no smaller
+            most = size + 1 + -rule.percent * size // 100
+            few = size + 1 + -2 * rule.percent * size // (100 + rule.percent)
+            taken = np.flatnonzero(nth < most[owner])
+            own = pa.array(owner[taken])
+            yield pa.record_batch({
+                "shingle": shingles[order[taken]].view(np.int64), "doc_id": batch.column("doc_id").take(own),
+                "joined": batch.column("joined").take(own), "few": pa.array(nth[taken] < few[owner[taken]]),
+            })
+
+    return run
+
+
+def shingle_parts(docs: DataFrame, rule: Rule) -> DataFrame:
+    """Which documents to compare, (part, doc_id), so that no two similar ones with different ``joined`` are missed.
+
+    Where many hold a shingle, they are dealt out to blocks, and each two blocks are a part. The blocks of the largest
+    group need no comparison with each other."""
+    counted = docs.select("text").mapInArrow(_shingle_counts(rule.words), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    count = np.zeros(RARITY, np.int64)
+    count[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    held = saved(docs.mapInArrow(_rarest_shingles(rule, count), "shingle long, doc_id long, joined long, few boolean"), "rarest")
+    groups = held.groupBy("shingle", "joined").agg(F.count("*").alias("n"), F.max("few").alias("few"), F.expr("bit_xor(xxhash64(doc_id))").alias("who"))
+    shared = groups.groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.max("n").alias("largest"), F.max_by("joined", "n").alias("main"), F.expr("bit_xor(who)").alias("who"),
+        F.min("joined").alias("least"), F.max("joined").alias("most"), F.max("few").alias("few"),
+    ).where("few and least < most")
+    # shingles with the same holders need one look
+    shared = shared.groupBy("n", "who", "least").agg(F.min(F.struct("shingle", "largest", "main")).alias("one")).select("n", "one.*")
+    many = F.col("n") > PART
+    shared = shared.withColumn("others", F.when(many, F.ceil(2 * (F.col("n") - F.col("largest")) / PART)).otherwise(1))
+    shared = shared.withColumn("blocks", F.col("others") + F.when(many, F.ceil(2 * F.col("largest") / PART)).otherwise(0))
+    of_main = (F.col("joined") == F.col("main")) & (F.col("blocks") > F.col("others"))
+    deal = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    block = F.when(of_main, F.col("others") + deal(F.col("blocks") - F.col("others"))).otherwise(deal(F.col("others")))
+    dealt = held.join(shared, "shingle").select("shingle", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.when(of_main, F.col("others")).otherwise(F.col("blocks")) - 1)).alias("other"))
+    return dealt.select(F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "doc_id")
 
 
 def _part_sets(words: int):
@@ -202,6 +275,20 @@ def unsettled(parts: DataFrame, stars: DataFrame) -> DataFrame:
     return parts.join(grouped.where("least < most").select("part"), "part", "left_semi")
 
 
+def with_groups(members: DataFrame, stars: DataFrame | None) -> DataFrame:
+    """``members`` with ``joined``, the group that each is in so far."""
+    if stars is None:
+        return members.withColumn("joined", F.col("doc_id"))
+    return members.join(stars, F.col("doc_id") == F.col("a"), "left").withColumn("joined", F.coalesce("b", "doc_id")).drop("a", "b")
+
+
+def part_links(docs: DataFrame, parts: DataFrame, rule: Rule, stars: DataFrame | None) -> DataFrame:
+    """The links within the parts, and those found before."""
+    sets = docs.join(parts, "doc_id").select("part", "doc_id", "text").mapInArrow(_part_sets(rule.words), "part long, doc_id long, shingles binary")
+    found = sets.repartition("part").sortWithinPartitions("part").mapInArrow(_part_links(rule.percent), "a long, b long")
+    return found if stars is None else found.unionByName(stars)
+
+
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Per document: the size of its shingle set and the smallest id in its group (``component_id``)."""
     docs = id_and_text(docs)
@@ -209,17 +296,19 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     signed = saved(docs.mapInArrow(_signatures(rule.words), schema), "signatures")
     equal = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     members = signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    stars = None
+    stars, crowded = None, []
     for first, last in ((0, FIRST_TREES - 1), (FIRST_TREES, TREES - 1)):
-        grouped = members.withColumn("joined", F.col("doc_id"))
-        if stars is not None:
-            grouped = members.join(stars, F.col("doc_id") == F.col("a"), "left").withColumn("joined", F.coalesce("b", "doc_id"))
-        parts = forest_parts(grouped, first, last)
+        parts, regions = forest_parts(with_groups(members, stars), first, last)
+        if regions is not None:
+            crowded.append(regions)
         if stars is not None:
             parts = unsettled(saved(parts, "parts"), stars)
-        sets = docs.join(parts, "doc_id").select("part", "doc_id", "text").mapInArrow(_part_sets(rule.words), "part long, doc_id long, shingles binary")
-        found = sets.repartition("part").sortWithinPartitions("part").mapInArrow(_part_links(rule.percent), "a long, b long")
-        stars = component_stars(found if stars is None else found.unionByName(stars))
+        stars = component_stars(part_links(docs, parts, rule, stars))
+    if crowded:
+        apart = saved(unsettled(reduce(DataFrame.unionByName, crowded), stars).select("doc_id").distinct(), "apart")
+        if not apart.isEmpty():
+            parts = shingle_parts(docs.join(with_groups(apart, stars), "doc_id").select("doc_id", "text", "joined"), rule)
+            stars = component_stars(part_links(docs, parts, rule, stars))
     stars = stars.select(F.col("a").alias("first_id"), F.col("b").alias("smallest"))
     first = equal.join(stars, "first_id", "left").select("set_a", "set_b", F.coalesce("smallest", "first_id").alias("component"))
     found = signed.drop("paths").join(first, ["set_a", "set_b"], "left")

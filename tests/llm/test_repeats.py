@@ -83,7 +83,7 @@ def test_repeated_passages(docs):
 
 @pytest.mark.parametrize(("words", "percent", "part"), [(3, 85, 400), (5, 80, 400), (3, 85, 4)])
 def test_near_duplicates(docs, monkeypatch, words, percent, part):
-    """Also with parts so small that regions are crowded; then only links can be missed, never invented."""
+    """Also with parts so small that regions are crowded."""
     monkeypatch.setattr(neardup, "PART", part)
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
@@ -98,10 +98,20 @@ def test_near_duplicates(docs, monkeypatch, words, percent, part):
                 group = {d: low if g == high else g for d, g in group.items()}
     got = as_dict(neardup.near_duplicates(docs, neardup.Rule(words, percent)), "n_shingles", "component_id")
     assert {d: n for d, (n, _) in got.items()} == {d: len(s) for d, s in sets.items()}
-    if part == 400:
-        assert {d: c for d, (_, c) in got.items()} == group
-    else:
-        assert all(group[d] == group[c] for d, (_, c) in got.items())
+    assert {d: c for d, (_, c) in got.items()} == group
+
+
+def test_near_duplicates_within_a_family_of_one_template(spark, monkeypatch):
+    """Pairs of similar texts among many that share most of their words, but too few to be similar."""
+    monkeypatch.setattr(neardup, "PART", 4)
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, rows = words(165), []
+    for i in range(150):
+        text = template + words(35)
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:-15] + words(15)))]
+    found = as_dict(neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), neardup.Rule(3, 85)), "component_id")
+    assert found == {d: (d // 2 * 2,) for d, _ in rows}
 
 
 def test_benchmark_passages_in_one_and_several_passes(spark, docs, monkeypatch):
