@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genesieve.llm.decontaminate import contamination
-from genesieve.llm.language import UNDETERMINED, identify_languages
+from genesieve.llm.language import without_language
 from genesieve.llm.neardup import near_duplicates
 from genesieve.llm.packing import pack_documents
 from genesieve.llm.personal import masked
@@ -25,7 +25,7 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    return _without(docs, identify_languages(docs, docs).where(F.col("lang_pred") == UNDETERMINED), "no_language")
+    return _without(docs, without_language(docs, docs), "no_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from genesieve.llm import codes, language, packing, personal, quality, warc
 from genesieve.llm.tokens import WordEncoder
 
@@ -127,6 +128,18 @@ def test_texts_without_letters_have_no_language(spark, corpus):
     assert language.identify_languages(odd, corpus.where("false")).where("lang_pred = 'und'").count() == 3
 
 
+def test_documents_without_labels_keep_their_place(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_a_text_in_all_languages_at_once_has_none(spark, corpus):
+    texts = [r["text"] for r in corpus.where("length(text) > 600").groupBy("lang").agg(F.min_by("text", "doc_id").alias("text")).collect()]
+    mixed = "".join(t.encode("ascii", "ignore").decode()[:512] for t in texts)
+    docs = spark.createDataFrame([(1, mixed), *((i, t) for i, t in enumerate(texts, 2))], "doc_id long, text string")
+    assert [r["doc_id"] for r in language.without_language(docs, corpus).collect()] == [1]
+
+
 def test_quality_of_documents_not_learnt_from(spark, corpus, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality is not null")
     kept = language.held_out(3, 1)
