@@ -7,6 +7,9 @@ documents share matter, and what surrounds such an anchor is sent to the task th
 differ, that task builds a run-length compressed Burrows-Wheeler index of them and streams each through it, to find the
 smallest document for every string.
 
+Around an anchor near the end of a widely copied passage, nearly every document goes on differently. Where an anchor has
+too many places for one index, each string that holds it is sent by its own hash instead.
+
 Whole copies are settled first: of equal texts, only that of the smallest document is searched.
 
 Documents are handled in blocks. A block names an anchor or its surroundings once, however many of its documents have
@@ -33,6 +36,8 @@ REACH = LENGTH - ANCHOR + 1
 DOCUMENTS_PER_BLOCK = 500
 #: Bytes of surroundings in one index.
 INDEXED = 1 << 20
+#: Places of an anchor whose surroundings still fit one index.
+CROWDED = INDEXED // (2 * LENGTH - ANCHOR)
 
 
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
@@ -75,6 +80,17 @@ class _Block:
         chosen = np.isin(self.key, shared)
         self.at, self.key, self.owner, self.begin, self.end = (x[chosen] for x in (self.at, self.key, self.owner, self.begin, self.end))
 
+    def split(self, crowded: np.ndarray) -> np.ndarray:
+        """From now on, each string around the anchors ``crowded`` has surroundings of its own. Tells which have."""
+        single = np.isin(self.key, crowded)
+        count = np.where(single, self.end - self.begin - LENGTH + 1, 1)
+        row = np.repeat(np.arange(len(count)), count)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        self.at, self.key, self.owner, self.begin, self.end, single = (x[row] for x in (self.at, self.key, self.owner, self.begin, self.end, single))
+        self.begin = self.begin + nth
+        self.end = np.where(single, self.begin + LENGTH, self.end)
+        return single
+
     def surroundings(self) -> np.ndarray:
         """A hash of the bytes around each anchor and of its place in them."""
         spans = span_hashes(byte_values(self.data, 2), self.begin, self.end) if len(self.at) else np.zeros(0, np.uint64)
@@ -95,23 +111,27 @@ def _number(table: pa.Table) -> int:
 
 
 def _name_anchors(table: pa.Table, known: pa.Table) -> pa.Table:
-    """Distinct anchors of a block, and whether several of its documents have them."""
+    """Distinct anchors of a block, their number of places, and whether several of its documents have them."""
     block = _Block(table, known)
     place, least, greatest = block.named_once(block.key)
-    return pa.table({"block": np.full(len(place), _number(table), np.int32), "key": block.key[place], "several": least < greatest})
+    places = np.unique(block.key, return_counts=True)[1]  # in the same order
+    return pa.table({"block": np.full(len(place), _number(table), np.int32), "key": block.key[place], "places": places, "several": least < greatest})
 
 
-SURROUNDINGS = "block int, key long, around long, least long, greatest long, bytes binary"
+SURROUNDINGS = "block int, key long, crowded long, around long, least long, greatest long, bytes binary"
 
 
 def _name_surroundings(table: pa.Table, known: pa.Table) -> pa.Table:
     block = _Block(table, known)
-    block.keep(known.column("key").drop_null().to_numpy() if known.num_rows else np.zeros(0, np.int64))
+    named = known.filter(pc.is_valid(known.column("key")))
+    block.keep(named.column("key").to_numpy())
+    single = block.split(named.filter(named.column("crowded")).column("key").to_numpy())
     around = block.surroundings()
     place, least, greatest = block.named_once(around)
     data = block.data.tobytes()
     return pa.table({
-        "block": np.full(len(place), _number(table), np.int32), "key": block.key[place], "around": around[place], "least": least, "greatest": greatest,
+        "block": np.full(len(place), _number(table), np.int32), "key": np.where(single, around, block.key)[place],
+        "crowded": pa.array(block.key[place], mask=~single[place]), "around": around[place], "least": least, "greatest": greatest,
         "bytes": pa.array([data[a:b] for a, b in zip(block.begin[place].tolist(), block.end[place].tolist())], pa.binary()),
     })
 
@@ -142,7 +162,7 @@ def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             begin = end
         concerned = np.array([min(f) for f in found])[number] < greatest
         yield pa.record_batch({
-            "block": pa.array(block[concerned]), "around": pa.array(around[concerned]),
+            "block": pa.array(block[concerned]), "crowded": table.column("crowded").combine_chunks().filter(pa.array(concerned)), "around": pa.array(around[concerned]),
             "first_docs": pa.array([found[v] for v in number[concerned].tolist()], pa.list_(pa.int64())),
         })
 
@@ -152,6 +172,7 @@ def _remove(table: pa.Table, known: pa.Table) -> pa.Table:
     shared = known.filter(pc.is_valid(known.column("around")))
     edge = np.zeros(len(block.data) + 1, np.int64)
     if shared.num_rows and len(block.at):
+        block.split(shared.column("crowded").drop_null().to_numpy())
         around, listed = block.surroundings(), shared.column("around").to_numpy()
         order = np.argsort(listed)
         slot = order[np.minimum(np.searchsorted(listed, around, sorter=order), len(order) - 1)]
@@ -189,21 +210,36 @@ def whole_copies(docs: DataFrame) -> DataFrame:
     return named.join(first, "name").where("doc_id > first_id").select("block", F.col("doc_id").alias("copy"))
 
 
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """Per document: its size, the bytes and stretches removed, and the bytes that are left."""
+def _beside(docs: DataFrame, rows: DataFrame, copies: DataFrame):
+    """Each block's documents with what is known of the block."""
+    return docs.groupBy("block").cogroup(rows.unionByName(copies, allowMissingColumns=True).groupBy("block"))
+
+
+def shared_surroundings(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """What surrounds the anchors that several documents have; rows with the same ``key`` are to be compared."""
+    everywhere = Window.partitionBy("key")
+    anchors = docs.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(_name_anchors, "block int, key long, places long, several boolean")
+    shared = anchors.select(
+        "block", "key", (F.sum("places").over(everywhere) > CROWDED).alias("crowded"),
+        ((F.count("*").over(everywhere) > 1) | F.max("several").over(everywhere)).alias("shared"),
+    )
+    return _beside(docs, shared.where("shared").drop("shared"), copies).applyInArrow(_name_surroundings, SURROUNDINGS)
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
     docs = id_and_text(docs)
     blocks = 1 + docs.count() // DOCUMENTS_PER_BLOCK
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    copies = saved(whole_copies(docs), "copies")
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+
+
+def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """Per document: its size, the bytes and stretches removed, and the bytes that are left."""
     # all steps read the documents dealt out in the same way, which Spark does once
-    dealt = docs.groupBy("block")
-    known = lambda rows: dealt.cogroup(rows.unionByName(copies, allowMissingColumns=True).groupBy("block"))
-    everywhere = Window.partitionBy("key")
-    anchors = dealt.cogroup(copies.groupBy("block")).applyInArrow(_name_anchors, "block int, key long, several boolean")
-    shared = anchors.withColumn("shared", (F.count("*").over(everywhere) > 1) | F.max("several").over(everywhere)).where("shared").select("block", "key")
-    around = known(shared).applyInArrow(_name_surroundings, SURROUNDINGS)
-    first = around.repartition("key").sortWithinPartitions("key").mapInArrow(_first_documents, "block int, around long, first_docs array<long>")
-    return known(first).applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    docs = in_blocks(docs)
+    copies = saved(whole_copies(docs), "copies")
+    around = shared_surroundings(docs, copies)
+    first = around.repartition("key").sortWithinPartitions("key").mapInArrow(_first_documents, "block int, crowded long, around long, first_docs array<long>")
+    return _beside(docs, first, copies).applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:

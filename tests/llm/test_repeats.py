@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from genesieve.llm import decontaminate, neardup, passages, substrings
 from genesieve.llm.runindex import RunIndex
+from genesieve.llm.storage import saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -51,7 +52,9 @@ def test_run_index_finds_the_smallest_owner():
         assert [f.tolist() for f in RunIndex(strings, owners, length).smallest_owners()] == want
 
 
-def test_repeated_bytes(docs):
+@pytest.mark.parametrize("crowded", [substrings.CROWDED, 4])
+def test_repeated_bytes(docs, monkeypatch, crowded):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
     seen, want = {}, {}
     for r in sorted(docs.collect(), key=lambda r: r["doc_id"]):
         data = (r["text"] or "").encode()
@@ -65,6 +68,16 @@ def test_repeated_bytes(docs):
     assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == want
 
 
+def test_surroundings_of_a_common_passage_are_not_compared_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWDED", 20)
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(300)
+    docs = substrings.in_blocks(spark.createDataFrame([(i, letters(60) + passage + letters(60)) for i in range(200)], "doc_id long, text string"))
+    around = substrings.shared_surroundings(docs, saved(substrings.whole_copies(docs), "copies"))
+    assert 0 < around.groupBy("key").agg(F.countDistinct("around").alias("n")).agg(F.max("n")).first()[0] <= 20
+
+
 def test_repeated_passages(docs):
     words = {r["doc_id"]: WORD.findall(r["text"] or "") for r in docs.collect()}
     count = {}
