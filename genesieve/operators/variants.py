@@ -137,7 +137,7 @@ def keep_carriers(calls: DataFrame, aaf: float | None = None) -> DataFrame:
         carrier = C.is_carrier("adjusted_calls")
     else:
         carrier = C.is_recalled_carrier("variant_allele_fraction", "calls", aaf)
-    return calls.where(~F.col("splitFromMultiAllelic") & carrier)
+    return exclude_split_multiallelic(calls).where(carrier)
 
 
 def restrict_to_chromosomes(df: DataFrame, chromosomes: DataFrame) -> DataFrame:
@@ -159,12 +159,9 @@ def carrier_calls(
     return calls.select("file_name", "line_no", *KEY, *CALL_COLUMNS, *(extra or {}).keys())
 
 
-def split_multiallelic_records(vcf: V.VcfInput) -> DataFrame:
-    """One biallelic row per alternate allele of each multi-allelic record.
-
-    The frequency is the allele's element of the INFO list, AD keeps the
-    reference depth and the allele's depth, and the calls map the allele to 1,
-    a missing allele stays -1 and every other allele becomes 0."""
+def _split_alleles(vcf: V.VcfInput) -> DataFrame:
+    """One row per alternate allele of each multi-allelic record, with the
+    allele's own depths and calls and the record's other first-sample fields."""
     recs = V.well_formed_records(vcf).where(F.get(F.col("fields"), 4).contains(","))
     recs = recs.select(
         "*", F.split(C.info_value(F.get(F.col("fields"), 7), V.FREQUENCY_KEY), ",").alias("afs")
@@ -177,6 +174,9 @@ def split_multiallelic_records(vcf: V.VcfInput) -> DataFrame:
         "pos",
         "reference",
         "afs",
+        "dp",
+        "filters",
+        "biospecimen_id",
         F.col("ad").alias("ad0"),
         F.col("calls").alias("calls0"),
         F.posexplode("alternateAlleles").alias("i0", "allele"),
@@ -197,7 +197,46 @@ def split_multiallelic_records(vcf: V.VcfInput) -> DataFrame:
         F.transform(
             "calls0", lambda a: F.when(a == -1, -1).when(a == i, 1).when(a.isNotNull(), 0)
         ).alias("calls"),
+        "dp",
+        "filters",
+        "biospecimen_id",
+    )
+
+
+def split_multiallelic_records(vcf: V.VcfInput) -> DataFrame:
+    """One biallelic row per alternate allele of each multi-allelic record.
+
+    The frequency is the allele's element of the INFO list, AD keeps the
+    reference depth and the allele's depth, and the calls map the allele to 1,
+    a missing allele stays -1 and every other allele becomes 0."""
+    return _split_alleles(vcf).drop("dp", "filters", "biospecimen_id")
+
+
+def calls_with_split_sites(vcf: V.VcfInput, aaf: float = 0.2) -> DataFrame:
+    """All first-sample calls, with each alternate allele of a multi-allelic
+    record as a call of its own, re-called from its own depths.
+    ``splitFromMultiAllelic`` tells them apart."""
+    whole = variant_calls(vcf, aaf, extra={"_alt_text": F.get(F.col("fields"), 4)})
+    whole = whole.where(~F.col("_alt_text").contains(",")).drop("_alt_text")
+    split = _split_alleles(vcf).withColumn("variant_allele_fraction", C.variant_allele_fraction("ad"))
+    split = split.withColumn("adjusted_calls", C.adjusted_calls("variant_allele_fraction", "calls", aaf))
+    split = split.withColumn("max_gnomad_topmed", C.max_population_frequency("INFO_gnomad_3_1_1_AF"))
+    return whole.unionByName(split.select(*whole.columns))
+
+
+def table_calls(records: DataFrame, aaf: float = 0.2) -> DataFrame:
+    """Carrier calls from stored records with nested ``genotypes``: the first
+    sample's, re-called, with the report's call columns."""
+    first = F.get("genotypes", F.lit(0))
+    calls = records.select(
+        "file_name", "line_no", *KEY, first["alleleDepths"].alias("ad"), first["depth"].alias("dp"), first["calls"].alias("calls"),
+        "filters", first["sampleId"].alias("biospecimen_id"), "INFO_gnomad_3_1_1_AF",
     )
+    calls = calls.withColumn("variant_allele_fraction", C.variant_allele_fraction("ad"))
+    calls = calls.where(C.is_recalled_carrier("variant_allele_fraction", "calls", aaf))
+    calls = calls.withColumn("adjusted_calls", C.adjusted_calls("variant_allele_fraction", "calls", aaf))
+    calls = calls.withColumn("max_gnomad_topmed", C.max_population_frequency("INFO_gnomad_3_1_1_AF"))
+    return calls.select("file_name", "line_no", *KEY, *CALL_COLUMNS)
 
 
 def sample_label(status: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -225,6 +264,7 @@ def standardize_frequency(df: DataFrame, column: str = "INFO_gnomad_3_1_1_AF") -
     return df.withColumn(column, value)
 
 
-def exclude_split_multiallelic(df: DataFrame) -> DataFrame:
-    """Rows whose splitFromMultiAllelic is false (NULL is dropped)."""
-    return df.where(~F.col("splitFromMultiAllelic"))
+def exclude_split_multiallelic(calls: DataFrame) -> DataFrame:
+    """Calls of sites that were never split; an unknown (NULL) flag counts as
+    split, because such a call may be one of several at its site."""
+    return calls.where(~F.col("splitFromMultiAllelic"))

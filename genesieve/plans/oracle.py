@@ -732,21 +732,155 @@ SELECT p.file_name, p.line_no, p.f[1] AS contigName, TRY_CAST(p.f[2] AS BIGINT)
 FROM parsed p LEFT JOIN nested n ON n.file_name = p.file_name AND n.line_no = p.line_no
 """
 
-SPLIT_MULTIALLELIC_RECORDS_SQL = _ctes() + """
+SPLIT_ROWS = """
 , multi AS (
   SELECT p.file_name, p.line_no, p.f, p.calls, p.ad, string_split(p.f[5], ',') AS alts,
          string_split(substr(t.af_entry, length('gnomad_3_1_1_AF') + 2), ',') AS afs
   FROM parsed p JOIN first_text t ON t.file_name = p.file_name AND t.line_no = p.line_no
   WHERE p.f[5] <> '.' AND contains(p.f[5], ',')
 ),
-alleles AS (SELECT *, unnest(range(1, len(alts) + 1)) AS i FROM multi)
-SELECT file_name, line_no, i::INTEGER AS allele_index,
-       regexp_replace(f[1], '^[Cc][Hh][Rr][^0-9XYMxym]*', '') AS chromosome,
-       TRY_CAST(f[2] AS BIGINT) AS start, f[4] AS reference, alts[i] AS alternate, true AS splitFromMultiAllelic,
-       CASE WHEN regexp_matches(afs[i], '""" + DECIMAL + r"""') THEN TRY_CAST(afs[i] AS DOUBLE) END AS INFO_gnomad_3_1_1_AF,
-       CASE WHEN len(ad) > i THEN [ad[1], ad[i + 1]] END AS ad,
-       list_transform(calls, lambda a: CASE WHEN a = -1 THEN -1 WHEN a = i THEN 1 WHEN a IS NOT NULL THEN 0 END) AS calls
-FROM alleles
+alleles AS (SELECT *, unnest(range(1, len(alts) + 1)) AS i FROM multi),
+split_rows AS (
+  SELECT file_name, line_no, i::INTEGER AS allele_index,
+         regexp_replace(f[1], '^[Cc][Hh][Rr][^0-9XYMxym]*', '') AS chromosome,
+         TRY_CAST(f[2] AS BIGINT) AS start, f[4] AS reference, alts[i] AS alternate, true AS splitFromMultiAllelic,
+         CASE WHEN regexp_matches(afs[i], '""" + DECIMAL + r"""') THEN TRY_CAST(afs[i] AS DOUBLE) END AS INFO_gnomad_3_1_1_AF,
+         CASE WHEN len(ad) > i THEN [ad[1], ad[i + 1]] END AS ad,
+         list_transform(calls, lambda a: CASE WHEN a = -1 THEN -1 WHEN a = i THEN 1 WHEN a IS NOT NULL THEN 0 END) AS calls
+  FROM alleles
+),
+split_fractions AS (
+  SELECT *, CASE WHEN ad[1] + ad[2] <> 0 THEN ad[2]::DOUBLE / (ad[1]::DOUBLE + ad[2]::DOUBLE) END AS vaf FROM split_rows
+),
+split_calls AS (
+  SELECT *, CASE WHEN vaf < 2e-1 THEN [0, 0] WHEN vaf <= 1e0 - 2e-1 THEN [0, 1] WHEN vaf > 1e0 - 2e-1 THEN [1, 1]
+                 ELSE calls END AS adjusted_calls
+  FROM split_fractions
+)
+"""
+
+SPLIT_MULTIALLELIC_RECORDS_SQL = _ctes() + SPLIT_ROWS + "SELECT * FROM split_rows"
+
+EXCLUDE_SPLIT_MULTIALLELIC_SQL = _ctes() + """
+SELECT c.* FROM carriers c JOIN records r ON r.file_name = c.file_name AND r.line_no = c.line_no
+WHERE NOT contains(r.f[5], ',')
+"""
+
+MULTIALLELIC_MISSED_FINDINGS_SQL = _ctes() + SPLIT_ROWS + f"""
+, tested AS (
+  SELECT c.file_name, c.chromosome, c.start, c.reference, c.alternate,
+         bool_or((c.INFO_gnomad_3_1_1_AF IS NULL OR c.INFO_gnomad_3_1_1_AF < 1e-4)
+                 AND (NOT EXISTS (SELECT 1 FROM scores s WHERE {_key_eq("s", "c")})
+                      OR EXISTS (SELECT 1 FROM scores s WHERE {_key_eq("s", "c")}
+                                 AND (s.PredCountRatio_D2T IS NULL OR s.PredCountRatio_D2T BETWEEN 5e-1 AND 1e0)))) AS rare_damaging,
+         bool_or(EXISTS (SELECT 1 FROM clinvar_pathogenic v WHERE {_key_eq("v", "c")} AND v.VariationID IS NOT NULL)) AS in_clinvar,
+         bool_or(EXISTS (SELECT 1 FROM hgmd_disease h WHERE {_key_eq("h", "c")})) AS in_hgmd
+  FROM split_calls c
+  WHERE adjusted_calls IS NOT NULL AND adjusted_calls <> [0, 0]
+    AND EXISTS (SELECT 1 FROM canonical q WHERE {_key_eq("q", "c")})
+  GROUP BY ALL
+)
+SELECT * FROM tested t
+WHERE (rare_damaging OR in_clinvar OR in_hgmd)
+  AND NOT EXISTS (SELECT 1 FROM with_both w WHERE w.flag = 1 AND w.file_name = t.file_name AND {_key_eq("w", "t")})
+"""
+
+VARIANTS_TO_ANNOTATE_SQL = _ctes() + SPLIT_ROWS + f"""
+, carried AS (
+  SELECT file_name, chromosome, start, reference, alternate, adjusted_calls FROM recalled WHERE alternate IS NOT NULL
+  UNION ALL
+  SELECT file_name, chromosome, start, reference, alternate, adjusted_calls FROM split_calls
+),
+unknown AS (
+  SELECT chromosome, start, reference, alternate, count(DISTINCT file_name) AS n_files FROM carried c
+  WHERE list_contains(adjusted_calls, 1) AND chromosome IN (SELECT chromosome FROM annotated_chromosomes)
+    AND NOT EXISTS (SELECT 1 FROM consequences q WHERE {_key_eq("q", "c")})
+  GROUP BY ALL
+),
+spans AS (
+  SELECT chromosome, symbol, min(start) AS first, max(start) AS last FROM consequences WHERE symbol IS NOT NULL GROUP BY ALL
+)
+SELECT u.*, coalesce((SELECT list(g.symbol ORDER BY g.symbol) FROM spans g
+                      WHERE g.chromosome = u.chromosome AND u.start BETWEEN g.first AND g.last), []) AS symbols
+FROM unknown u
+"""
+
+
+def _elements(table: str, columns: str) -> str:
+    """A list of all rows of a key, sorted by their fields."""
+    fields = [c.strip() for c in columns.split(",")]
+    struct = ", ".join(f"'{c}': {c}" for c in fields)
+    order = ", ".join(f"{c} NULLS FIRST" for c in fields)
+    return f"SELECT chromosome, start, reference, alternate, list({{{struct}}} ORDER BY {order}) AS elements FROM {table} GROUP BY ALL"
+
+
+VARIANT_ANNOTATION_TABLE_SQL = _ctes() + f"""
+, q AS ({_elements("canonical", CONSEQUENCE_COLS)}),
+s AS ({_elements("scores", SCORE_COLS)}),
+v AS ({_elements("clinvar_pathogenic", "VariationID, clin_sig, conditions")}),
+h AS ({_elements("hgmd_disease", "HGMDID, variant_class, phen")})
+SELECT q.chromosome, q.start, q.reference, q.alternate, q.elements AS consequences, coalesce(s.elements, []) AS scores,
+       coalesce(v.elements, []) AS clinvar, coalesce(h.elements, []) AS hgmd
+FROM q LEFT JOIN s ON {_key_eq("s", "q")} LEFT JOIN v ON {_key_eq("v", "q")} LEFT JOIN h ON {_key_eq("h", "q")}
+"""
+
+# The genotypes of each record of a trio: the proband's re-called, the parents' as called.
+TRIO_GENOTYPES = GENOTYPE_ROWS + """
+, trio AS (
+  SELECT r.file_name, r.line_no, r.chromosome, r.start, r.reference, r.alternate, r.adjusted_calls AS proband,
+         a.calls AS parent1, b.calls AS parent2
+  FROM recalled r
+  JOIN file_status s ON s.file_name = r.file_name AND s.n_samples = 3
+  JOIN genotype_rows a ON a.file_name = r.file_name AND a.line_no = r.line_no AND a.sample_index = 1
+  JOIN genotype_rows b ON b.file_name = r.file_name AND b.line_no = r.line_no AND b.sample_index = 2
+  WHERE r.alternate IS NOT NULL
+)
+"""
+
+TRIO_RECESSIVE_CANDIDATES_SQL = _ctes() + TRIO_GENOTYPES + f"""
+, parents AS (
+  SELECT *, coalesce(list_contains(parent1, 1), false) AS has1, coalesce(list_contains(parent2, 1), false) AS has2,
+         coalesce(len(parent1) > 0 AND len(list_filter(parent1, lambda x: x IS DISTINCT FROM 0)) = 0, false) AS lacks1,
+         coalesce(len(parent2) > 0 AND len(list_filter(parent2, lambda x: x IS DISTINCT FROM 0)) = 0, false) AS lacks2
+  FROM trio
+),
+inherited AS (
+  SELECT file_name, chromosome, start, reference, alternate,
+         bool_and(proband IS NOT DISTINCT FROM [1, 1] AND has1 AND has2) AS hom,
+         bool_and(proband IS NOT DISTINCT FROM [0, 1] AND has1 AND lacks2) AS from1,
+         bool_and(proband IS NOT DISTINCT FROM [0, 1] AND lacks1 AND has2) AS from2
+  FROM parents GROUP BY ALL
+),
+pairs AS (
+  SELECT DISTINCT i.file_name, w.symbol, hom, from1, from2, concat_ws(':', i.chromosome, i.start::VARCHAR, i.reference, i.alternate) AS v
+  FROM inherited i JOIN with_both w ON w.flag = 1 AND w.symbol IS NOT NULL AND w.file_name = i.file_name AND {_key_eq("w", "i")}
+)
+SELECT file_name, symbol, coalesce(list(v ORDER BY v) FILTER (WHERE hom), []) AS homozygous_variants,
+       coalesce(list(v ORDER BY v) FILTER (WHERE from1), []) AS parent1_variants,
+       coalesce(list(v ORDER BY v) FILTER (WHERE from2), []) AS parent2_variants
+FROM pairs GROUP BY ALL
+HAVING bool_or(hom) OR (bool_or(from1) AND bool_or(from2))
+"""
+
+TRIO_MENDELIAN_ERRORS_SQL = _ctes() + TRIO_GENOTYPES + """
+, checked AS (
+  SELECT * FROM trio
+  WHERE chromosome IN (SELECT i::VARCHAR FROM range(1, 23) t(i))
+    AND (proband IN ([0, 0], [0, 1], [1, 0], [1, 1])) AND (parent1 IN ([0, 0], [0, 1], [1, 0], [1, 1]))
+    AND (parent2 IN ([0, 0], [0, 1], [1, 0], [1, 1]))
+),
+counts AS (
+  SELECT file_name, count(*) AS n_checked,
+         count(*) FILTER (WHERE NOT ((list_contains(parent1, proband[1]) AND list_contains(parent2, proband[2]))
+                                     OR (list_contains(parent1, proband[2]) AND list_contains(parent2, proband[1])))) AS n_errors,
+         count(*) FILTER (WHERE NOT list_has_any(proband, parent1)) AS n_parent1_errors,
+         count(*) FILTER (WHERE NOT list_has_any(proband, parent2)) AS n_parent2_errors
+  FROM checked GROUP BY file_name
+)
+SELECT s.file_name, coalesce(n_checked, 0) AS n_checked, coalesce(n_errors, 0) AS n_errors,
+       coalesce(n_parent1_errors, 0) AS n_parent1_errors, coalesce(n_parent2_errors, 0) AS n_parent2_errors,
+       CASE WHEN n_checked > 0 THEN n_errors / n_checked END AS error_rate
+FROM file_status s LEFT JOIN counts c ON c.file_name = s.file_name WHERE s.status = 'valid' AND s.n_samples = 3
 """
 
 VCF_HEADER_DECLARATIONS_SQL = _ctes() + """
@@ -862,4 +996,11 @@ ORACLE_SQL: dict[str, str] = {
     "report_composition": REPORT_COMPOSITION_SQL,
     "sample_concordance_pairs": SAMPLE_CONCORDANCE_PAIRS_SQL,
     "sample_relatedness_components": SAMPLE_RELATEDNESS_COMPONENTS_SQL,
+    "exclude_split_multiallelic": EXCLUDE_SPLIT_MULTIALLELIC_SQL,
+    "multiallelic_missed_findings": MULTIALLELIC_MISSED_FINDINGS_SQL,
+    "variants_to_annotate": VARIANTS_TO_ANNOTATE_SQL,
+    "variant_annotation_table": VARIANT_ANNOTATION_TABLE_SQL,
+    "filter_from_call_table": FILTER_GENOME_WIDE_SQL,
+    "trio_recessive_candidates": TRIO_RECESSIVE_CANDIDATES_SQL,
+    "trio_mendelian_errors": TRIO_MENDELIAN_ERRORS_SQL,
 }

@@ -12,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genesieve.model import KEY, FilterParams
+from genesieve.model import CALL_COLUMNS, KEY, FilterParams
 from genesieve.operators import annotations as A
 from genesieve.operators import cohort as CO
+from genesieve.operators import missed as M
 from genesieve.operators import prioritize as P
 from genesieve.operators import qc as Q
 from genesieve.operators import relatedness as RL
+from genesieve.operators import trios as T
+from genesieve.operators import variant_table as VT
 from genesieve.operators import variants as VR
 from genesieve.operators import vcf as V
 from genesieve.plans import report as R
-from genesieve.session import scratch_path
+from genesieve.session import materialize, scratch_path
 from genesieve.sources.tables import CohortTables, load_cohort
 
 # Known-source choices of the genome-wide variants.
@@ -449,6 +452,31 @@ def vcf_info_columns(spark, base_dir):
     return V.vcf_info_columns(vcf)
 
 
+def exclude_split_multiallelic(spark, base_dir):
+    """Carrier calls of a call set whose multi-allelic sites were split, without
+    any call of such a site."""
+    tables, vcf = open_cohort(spark, base_dir)
+    carriers = VR.keep_carriers(VR.calls_with_split_sites(vcf))
+    carriers = VR.restrict_to_chromosomes(carriers, A.annotated_chromosomes(tables.consequences))
+    return carriers.select("file_name", "line_no", *KEY, *CALL_COLUMNS)
+
+
+def multiallelic_missed_findings(spark, base_dir):
+    tables, vcf = open_cohort(spark, base_dir)
+    return M.multiallelic_missed_findings(vcf, tables.annotations, BOTH_SOURCES)
+
+
+def trio_recessive_candidates(spark, base_dir):
+    tables, vcf = open_cohort(spark, base_dir)
+    trios = V.VcfInput(vcf.lines, T.trio_files(vcf))
+    return T.recessive_candidates(trios, P.filter_genome_wide(trios, tables.annotations, BOTH_SOURCES))
+
+
+def trio_mendelian_errors(spark, base_dir):
+    _, vcf = open_cohort(spark, base_dir)
+    return T.mendelian_errors(vcf)
+
+
 # --- jobs that write -------------------------------------------------------
 
 
@@ -490,3 +518,30 @@ def ingest_vcf_table(spark, base_dir):
     from genesieve.plans import jobs
 
     return jobs.ingest_vcf_table(spark, base_dir, _job_dir(spark, "calls"))
+
+
+def variant_annotation_table(spark, base_dir):
+    """Stores the four annotation tables as one row per variant and returns
+    the stored table."""
+    return VT.write_variant_table(_annotations(spark, base_dir).annotations, _job_dir(spark, "variants"))
+
+
+def filter_from_call_table(spark, base_dir):
+    """Loads the VCF files and the annotations into their stored tables, and
+    reports from these."""
+    from genesieve.plans import jobs
+
+    calls = _job_dir(spark, "calls")
+    jobs.ingest_vcf_table(spark, base_dir, calls)
+    return jobs.run_call_table(spark, calls, variant_annotation_table(spark, base_dir), _job_dir(spark, "reports"), BOTH_SOURCES)
+
+
+def variants_to_annotate(spark, base_dir):
+    """Lists carried variants without a consequence and exports them as VCF."""
+    from genesieve.plans.vcf_export import write_sites
+
+    tables, vcf = open_cohort(spark, base_dir)
+    out = _job_dir(spark, "to-annotate")
+    variants = materialize(M.variants_to_annotate(vcf, tables.consequences), f"{out}/variants")
+    write_sites(variants, f"{out}/vcf")
+    return variants

@@ -88,25 +88,31 @@ class CohortTables:
         return self.annotations.hgmd
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def load_annotations(spark: SparkSession, base_dir: str, needed=(), fmt: str = "parquet") -> Annotations:
+    """The annotation tables of a folder.  ClinVar and HGMD may be missing,
+    unless named in ``needed`` ('clinvar', 'hgmd')."""
+    found = {}
+    for name in ("consequences", "dbnsfp", "clinvar", "hgmd"):
+        location = table_path(base_dir, name)
+        if _exists(spark, location):
+            found[name] = read_annotation(spark, location, name, fmt)
+        elif name in ("consequences", "dbnsfp", *needed):
+            raise ValueError(f"the annotation table {location} is missing")
+    return Annotations(**found)
+
+
 def load_cohort(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> CohortTables:
     """Open every table of a cohort folder holding ``<name>.parquet`` tables."""
 
     def read(name):
         return spark.read.format(fmt).load(table_path(base_dir, name))
 
-    def catalogue(name):
-        """A catalogue of known variants, or None where the cohort has none."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-            return None
-        return read_annotation(spark, table_path(base_dir, name), name, fmt)
-
-    annotations = Annotations(
-        consequences=read_annotation(spark, table_path(base_dir, "consequences"), "consequences", fmt),
-        dbnsfp=read_annotation(spark, table_path(base_dir, "dbnsfp"), "dbnsfp", fmt),
-        clinvar=catalogue("clinvar"),
-        hgmd=catalogue("hgmd"),
-    )
+    annotations = load_annotations(spark, base_dir, fmt=fmt)
     vcf_lines = require_columns(read("vcf_lines"), "vcf_lines", ["file_name", "line_no", "value"])
     vcf_files = require_columns(read("vcf_files"), "vcf_files", ["file_name", "biospecimen_id"])
     gene_panels = read("gene_panels")
@@ -117,6 +123,7 @@ __all__ = [
     "KEY",
     "Annotations",
     "CohortTables",
+    "load_annotations",
     "load_cohort",
     "read_annotation",
     "read_consequences",

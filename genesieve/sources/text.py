@@ -31,6 +31,11 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
         F.monotonically_increasing_id().alias("pos"),
         "value",
     )
+    return _number_lines(raw)
+
+
+def _number_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers from the position of each line in its block of a file."""
     blocks = raw.groupBy("file_name", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
     )
@@ -43,6 +48,30 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     )
 
 
+def stage_vcf_files(spark: SparkSession, path: str, staged: str) -> DataFrame:
+    """Every file below the folder ``path``, or one file, as (file_name,
+    line_no, value) lines; ``file_name`` is the path below the folder.
+
+    No list of files is needed.  The text is read once and stored in the new
+    folder ``staged``.  A compressed file has to be read by one task; from the
+    stored lines, any number of tasks can go on.  Lines end at a line feed and
+    are kept as they are, a carriage return included."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = location if fs.getFileStatus(location).isDirectory() else location.getParent()
+    root = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    # the path of a file is reported as a URI: encoded, behind scheme and host
+    decoded = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path).select(
+        decoded.substr(F.lit(len(root) + 2), F.length("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value",
+    )
+    raw.write.parquet(staged)
+    return _number_lines(spark.read.parquet(staged))
+
+
 def read_vcf_text(spark: SparkSession, paths) -> DataFrame:
     """VCF files as (file_name, line_no, value) lines, ready for
     :func:`genesieve.operators.vcf.prepare_vcf`.  A file whose first line is not
