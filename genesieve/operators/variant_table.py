@@ -53,11 +53,12 @@ def _table_name(path: str) -> str:
 
 def write_variant_table(annotations: Annotations, path: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Stores the combined table in the new folder ``path`` and opens it.  The
-    number of buckets follows from the number of consequence rows; it is noted
-    beside the data once these are complete."""
+    number of buckets follows from the number of consequence rows, but is never
+    below the session's shuffle partitions: Spark would deal out a table with
+    fewer anew.  It is noted beside the data once these are complete."""
     spark = annotations.consequences.sparkSession
     path = path.rstrip("/")
-    buckets = 1 + annotations.consequences.count() // bucket_rows
+    buckets = max(1 + annotations.consequences.count() // bucket_rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
     name = _table_name(path)
     combined = combine_annotations(annotations).repartition(buckets, *KEY)
     writer = combined.write.format("parquet").bucketBy(buckets, *KEY).sortBy(*KEY)

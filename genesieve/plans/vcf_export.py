@@ -30,6 +30,6 @@ def write_sites(variants: DataFrame, path: str, per_file: int = SITES_PER_FILE)
     line = _site(variants)
     lines = ordered.select(F.when(first, F.concat(F.lit(SITES_HEADER + "\n"), line)).otherwise(line).alias("value"))
     if variants.isEmpty():
-        lines = variants.sparkSession.range(1).select(F.lit(SITES_HEADER).alias("value"))
+        lines = variants.sparkSession.range(0, 1, 1, 1).select(F.lit(SITES_HEADER).alias("value"))
     lines.write.option("compression", "gzip").text(path)
     return files
