@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genesieve.llm.storage import saved
+from genesieve.llm.storage import dealt_by, saved
 from genesieve.llm.text import as_bytes, id_and_text, mix, slices, span_hashes, split_words, whole_groups
 from genesieve.operators.components import component_stars
 
@@ -107,10 +107,10 @@ def _signatures(words: int):
 LEVELS = (DEEP - SHALLOW) // 4 + 1
 
 
-def forest_parts(members: DataFrame, first: int, last: int) -> tuple[DataFrame, DataFrame | None]:
+def forest_parts(members: DataFrame, first: int, last: int, deal_out: bool) -> tuple[DataFrame, DataFrame | None]:
     """Which documents to compare: (part, doc_id), from the paths of one document per distinct set in some of the trees.
-    Then the crowded regions, whole, in the same form; None if there are none.
-    Regions whose members all have the same ``joined``, the group that they are in so far, are left out.
+    Then the crowded regions, whole, in the same form; None if there are none. Only if ``deal_out`` is set are these also
+    dealt to parts. Regions whose members all have the same ``joined``, the group that they are in so far, are left out.
 
     A path holds hashes of the first 4, 8, 12 and 16 values of a tree's order, so equal hashes mean equal beginnings."""
     tree = F.posexplode(F.transform(F.sequence(F.lit(first), F.lit(last)), lambda t: F.slice("paths", t * LEVELS + 1, LEVELS)))
@@ -124,6 +124,8 @@ def forest_parts(members: DataFrame, first: int, last: int) -> tuple[DataFrame,
     large = regions.where(F.col("n") > PART).select("p0", "n")
     if large.isEmpty():
         return parts, None
+    if not deal_out:
+        return parts, nodes.join(large.select("p0"), "p0").select(F.col("p0").alias("part"), "doc_id")
     crowded = nodes.join(large, "p0")
     for k in range(1, LEVELS):
         crowded = crowded.join(crowded.groupBy(f"p{k}").agg(F.count("*").alias(f"n{k}")), f"p{k}")
@@ -296,9 +298,11 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     signed = saved(docs.mapInArrow(_signatures(rule.words), schema), "signatures")
     equal = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     members = signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    docs = dealt_by(docs, "doc_id", "texts")
     stars, crowded = None, []
     for first, last in ((0, FIRST_TREES - 1), (FIRST_TREES, TREES - 1)):
-        parts, regions = forest_parts(with_groups(members, stars), first, last)
+        # what the first trees leave apart in a crowded region is a few stragglers: the search by shingle finds their links
+        parts, regions = forest_parts(with_groups(members, stars), first, last, deal_out=stars is None)
         if regions is not None:
             crowded.append(regions)
         if stars is not None:

@@ -27,3 +27,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to shared storage and read back, so that later steps neither repeat its work nor depend on
     a live executor."""
     return materialize(df, shared_path(df.sparkSession, name))
+
+
+def dealt_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` stored in buckets of ``key``. It is shuffled once, here; joins on the key then read it in place."""
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)

@@ -114,7 +114,7 @@ def split_words(texts: list[bytes | None], separator: np.ndarray = WHITESPACE) -
     return Words(data, start, end, np.searchsorted(start, begins))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``limit`` bytes of text, or one longer document."""
     import pyarrow.compute as pc
 
