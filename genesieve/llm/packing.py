@@ -128,7 +128,7 @@ def _cut(definition, with_ids: bool):
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in slices(batches, limit=2 << 20):
             rows, ids = [], []
-            for doc, tokens in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+            for doc, tokens in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 tokens += end
                 for at in range(0, len(tokens), 4 * SEQUENCE):
                     piece = tokens[at : at + 4 * SEQUENCE]

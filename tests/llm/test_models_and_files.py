@@ -8,12 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from genesieve.llm import codes, language, packing, personal, quality, warc
+from genesieve.llm import codes, language, packing, personal, quality, tokens, warc
 from genesieve.llm.tokens import WordEncoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -25,8 +26,25 @@ def test_words_encoded_apart_give_the_tokenizers_ids():
     rng = random.Random(2)
     parts = ["it's", "'s", ".", "...", "é", "́", " ", "\n", "\t", "　", "Σας", "ΟΔΟΣ", "İ", "a1", "word.", "don't,", "ß", "😀", "’s", "\x1c", "ª."]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
-    for text, ids in zip(texts, encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    texts += [f"a {encode.mark} b{encode.mark}. {encode.mark.upper()}", encode.mark, "", " "]
+    for some in (texts, texts[::-1]):  # the second time, words are known
+        for text, ids in zip(some, encode(pa.array(some))):
+            assert np.frombuffer(ids, "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode(pa.array([None, "a"]))[0] == b"" and encode(pa.array([], pa.string())) == []
+
+
+def test_text_without_spaces_is_not_remembered(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encode = WordEncoder(file.read())
+    rng = random.Random(5)
+    for _ in range(5):
+        texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1500)) for _ in range(20)]
+        assert np.frombuffer(encode(pa.array(texts))[3], "<u4").tolist() == encode.tokenizer.encode(texts[3], add_special_tokens=False).ids
+    assert not len(encode.known.words)
+    monkeypatch.setattr(tokens, "REMEMBERED", 2000)
+    for n in range(50):
+        encode(pa.array([" ".join(f"w{n}x{i}" for i in range(20))]))
+    assert encode.known.words.nbytes + encode.known.ids.nbytes < 4000
 
 
 def test_packing_keeps_every_token_once(spark):
