@@ -2,17 +2,17 @@
 
 Each byte that lies in a string of 50 bytes which also starts in a document with a smaller id is removed; the first
 document to hold a string keeps it. The corpus is split by content, not by document. Each string of 50 bytes has an
-anchor, its 30 bytes with the least hash, which is the same wherever the string occurs. Only anchors that several
-documents share matter, and what surrounds such an anchor is sent to the task that its hash names. If the surroundings
-differ, that task builds a run-length compressed Burrows-Wheeler index of them and streams each through it, to find the
-smallest document for every string.
+anchor, its 20 bytes with the least hash, which is the same wherever the string occurs. Neighbouring strings with the same
+anchor form one stretch of text, the anchor's surroundings. Only anchors that several documents share matter, and their
+surroundings are sent to the task that the anchor's hash names. If they differ, that task builds a run-length compressed
+Burrows-Wheeler index of them and streams each through it, to find the smallest document for every string.
 
 Around an anchor near the end of a widely copied passage, nearly every document goes on differently. Where an anchor has
 too many places for one index, each string that holds it is sent by its own hash instead.
 
 Whole copies are settled first: of equal texts, only that of the smallest document is searched.
 
-Documents are handled in blocks. A block names an anchor or its surroundings once, however many of its documents have
+Documents are handled in blocks of about the same size in bytes. A block names an anchor or its surroundings once, however many of its documents have
 them. Null and empty texts have no bytes. Only ``doc_id`` and ``text`` are read."""
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 
 from genesieve.llm.runindex import RunIndex
 from genesieve.llm.storage import saved
-from genesieve.llm.text import as_bytes, byte_values, id_and_text, mix, run_hashes, span_hashes, whole_groups
+from genesieve.llm.text import as_bytes, byte_values, id_and_text, run_hashes, span_hashes, whole_groups
 
 LENGTH = 50
-ANCHOR = 30
+ANCHOR = 20
 #: Places that an anchor may have in a string of LENGTH bytes.
 REACH = LENGTH - ANCHOR + 1
-DOCUMENTS_PER_BLOCK = 500
+#: Average size of a block; a longer document makes a longer block.
+BYTES_PER_BLOCK = 3 << 19
 #: Bytes of surroundings in one index.
 INDEXED = 1 << 20
 #: Places of an anchor whose surroundings still fit one index.
@@ -50,6 +51,16 @@ def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     return least(values[:-rest], values[rest:]) if rest else values
 
 
+def _repeated(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as ``count`` says, and how often it came before."""
+    row = np.repeat(np.arange(len(count)), count)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _content(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return span_hashes(byte_values(data, 2), begin, end).view(np.int64)
+
+
 class _Block:
     """The bytes of a block's documents, its anchors and what surrounds them."""
 
@@ -61,40 +72,40 @@ class _Block:
         self.sizes = np.array([len(t) for t in texts], np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(texts), np.uint8)
-        self.at = self.key = self.owner = self.begin = self.end = np.zeros(0, np.int64)
+        self.key = self.owner = self.begin = self.end = np.zeros(0, np.int64)
         if len(self.data) >= LENGTH:
             self._find_anchors()
 
     def _find_anchors(self) -> None:
-        hashes = run_hashes(byte_values(self.data), ANCHOR)
-        least = np.pad(_sliding(hashes, REACH, np.minimum), REACH - 1)
-        at = np.flatnonzero(_sliding(least, REACH, np.maximum) == hashes)
-        owner = np.searchsorted(self.first + self.sizes, at, "right")
-        begin = np.maximum(at - REACH + 1, self.first[owner])
-        end = np.minimum(at + LENGTH, self.first[owner] + self.sizes[owner])
-        inside = (at + ANCHOR <= end) & (end - begin >= LENGTH)
-        self.at, self.owner, self.begin, self.end = (x[inside] for x in (at, owner, begin, end))
-        self.key = hashes[self.at].view(np.int64)
+        least = _sliding(run_hashes(byte_values(self.data), ANCHOR), REACH, np.minimum)
+        # strings begin[i] .. begin[i + 1] - 1 have the same anchor and document
+        begin = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, np.append(self.first[self.first < len(least)], 0))
+        owner = np.searchsorted(self.first + self.sizes, begin, "right")
+        count = np.minimum(np.append(begin[1:], len(least)), (self.first + self.sizes)[owner] - LENGTH + 1) - begin
+        inside = count > 0
+        begin, owner, count = begin[inside], owner[inside], count[inside]
+        # text that repeats itself keeps its anchor for long, so it is cut
+        row, nth = _repeated(-(-count // REACH))
+        self.owner, self.begin = owner[row], begin[row] + nth * REACH
+        self.end = self.begin + np.minimum(count[row] - nth * REACH, REACH) + LENGTH - 1
+        self.key = least[self.begin].view(np.int64)
 
     def keep(self, shared: np.ndarray) -> None:
         chosen = np.isin(self.key, shared)
-        self.at, self.key, self.owner, self.begin, self.end = (x[chosen] for x in (self.at, self.key, self.owner, self.begin, self.end))
+        self.key, self.owner, self.begin, self.end = (x[chosen] for x in (self.key, self.owner, self.begin, self.end))
 
     def split(self, crowded: np.ndarray) -> np.ndarray:
         """From now on, each string around the anchors ``crowded`` has surroundings of its own. Tells which have."""
         single = np.isin(self.key, crowded)
-        count = np.where(single, self.end - self.begin - LENGTH + 1, 1)
-        row = np.repeat(np.arange(len(count)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        self.at, self.key, self.owner, self.begin, self.end, single = (x[row] for x in (self.at, self.key, self.owner, self.begin, self.end, single))
+        row, nth = _repeated(np.where(single, self.end - self.begin - LENGTH + 1, 1))
+        self.key, self.owner, self.begin, self.end, single = (x[row] for x in (self.key, self.owner, self.begin, self.end, single))
         self.begin = self.begin + nth
         self.end = np.where(single, self.begin + LENGTH, self.end)
         return single
 
     def surroundings(self) -> np.ndarray:
-        """A hash of the bytes around each anchor and of its place in them."""
-        spans = span_hashes(byte_values(self.data, 2), self.begin, self.end) if len(self.at) else np.zeros(0, np.uint64)
-        return mix(spans + (self.at - self.begin).astype(np.uint64)).view(np.int64)
+        """A hash of the bytes around each anchor."""
+        return _content(self.data, self.begin, self.end)
 
     def named_once(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One place for each distinct key, and the smallest and greatest document that has it."""
@@ -118,7 +129,7 @@ def _name_anchors(table: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table({"block": np.full(len(place), _number(table), np.int32), "key": block.key[place], "places": places, "several": least < greatest})
 
 
-SURROUNDINGS = "block int, key long, crowded long, around long, least long, greatest long, bytes binary"
+SURROUNDINGS = "block int, key long, crowded long, least long, greatest long, bytes binary"
 
 
 def _name_surroundings(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -129,19 +140,24 @@ def _name_surroundings(table: pa.Table, known: pa.Table) -> pa.Table:
     around = block.surroundings()
     place, least, greatest = block.named_once(around)
     data = block.data.tobytes()
+    # a string sent by its own hash has nothing to be compared with
+    strings = [None if s else data[a:b] for s, a, b in zip(single[place].tolist(), block.begin[place].tolist(), block.end[place].tolist())]
     return pa.table({
         "block": np.full(len(place), _number(table), np.int32), "key": np.where(single, around, block.key)[place],
-        "crowded": pa.array(block.key[place], mask=~single[place]), "around": around[place], "least": least, "greatest": greatest,
-        "bytes": pa.array([data[a:b] for a, b in zip(block.begin[place].tolist(), block.end[place].tolist())], pa.binary()),
+        "crowded": pa.array(block.key[place], mask=~single[place]), "least": least, "greatest": greatest,
+        "bytes": pa.array(strings, pa.binary()),
     })
 
 
 def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the surroundings that a block has, the smallest document of each string in them: one number if that is the
     same for all. Only those that concern the block are returned."""
-    for table, cuts in whole_groups(batches, "key"):
-        column = lambda name: table.column(name).to_numpy()
-        block, around, least, greatest = map(column, ("block", "around", "least", "greatest"))
+    for table, cuts in whole_groups(batches, "key", 4 << 20):
+        block, key, least, greatest = (table.column(name).to_numpy() for name in ("block", "key", "least", "greatest"))
+        size = pc.fill_null(pc.binary_length(table.column("bytes")), 0).to_numpy().astype(np.int64)
+        end = np.cumsum(size)
+        data = np.frombuffer(b"".join(table.column("bytes").drop_null().to_pylist()), np.uint8)
+        around = np.where(size > 0, _content(data, end - size, end), key)
         order = np.lexsort((around, np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))))
         variant = np.flatnonzero(np.concatenate([[True], around[order][1:] != around[order][:-1]]))
         owner = np.minimum.reduceat(least[order], variant)
@@ -171,7 +187,7 @@ def _remove(table: pa.Table, known: pa.Table) -> pa.Table:
     block = _Block(table, known)
     shared = known.filter(pc.is_valid(known.column("around")))
     edge = np.zeros(len(block.data) + 1, np.int64)
-    if shared.num_rows and len(block.at):
+    if shared.num_rows and len(block.key):
         block.split(shared.column("crowded").drop_null().to_numpy())
         around, listed = block.surroundings(), shared.column("around").to_numpy()
         order = np.argsort(listed)
@@ -180,9 +196,7 @@ def _remove(table: pa.Table, known: pa.Table) -> pa.Table:
         lists = shared.column("first_docs").combine_chunks()
         length, values = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
         start = np.cumsum(length) - length
-        count = block.end[place] - block.begin[place] - LENGTH + 1
-        row = np.repeat(np.arange(len(place)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        row, nth = _repeated(block.end[place] - block.begin[place] - LENGTH + 1)
         own = slot[place][row]
         earlier = values[start[own] + np.where(length[own] > 1, nth, 0)] < block.docs[block.owner[place]][row]
         string = (block.begin[place][row] + nth)[earlier]
@@ -228,7 +242,8 @@ def shared_surroundings(docs: DataFrame, copies: DataFrame) -> DataFrame:
 
 def in_blocks(docs: DataFrame) -> DataFrame:
     docs = id_and_text(docs)
-    blocks = 1 + docs.count() // DOCUMENTS_PER_BLOCK
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BYTES_PER_BLOCK
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
 

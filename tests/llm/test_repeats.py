@@ -75,7 +75,7 @@ def test_surroundings_of_a_common_passage_are_not_compared_in_one_place(spark, m
     passage = letters(300)
     docs = substrings.in_blocks(spark.createDataFrame([(i, letters(60) + passage + letters(60)) for i in range(200)], "doc_id long, text string"))
     around = substrings.shared_surroundings(docs, saved(substrings.whole_copies(docs), "copies"))
-    assert 0 < around.groupBy("key").agg(F.countDistinct("around").alias("n")).agg(F.max("n")).first()[0] <= 20
+    assert 0 < around.groupBy("key").agg(F.countDistinct(F.coalesce("bytes", F.lit(b""))).alias("n")).agg(F.max("n")).first()[0] <= 20
 
 
 def test_repeated_passages(docs):
