@@ -123,3 +123,12 @@ def variant_facts(annotations: Annotations, params: FilterParams) -> DataFrame:
             facts = facts.join(keys, KEY, "left")
         facts = facts.withColumn(name, F.coalesce(F.col(name), F.lit(False)) if chosen else F.lit(False))
     return facts
+
+
+def reported_calls(calls: DataFrame, facts: DataFrame, params: FilterParams) -> DataFrame:
+    """The carrier calls that give at least one report row, each once.
+    ``facts`` comes from :func:`variant_facts` with the same parameters."""
+    known = F.col("in_clinvar") | F.col("in_hgmd")
+    rare = F.col("max_gnomad_topmed") < params.maf
+    found = P.join_annotated(calls, facts.where(F.col("damaging") | known))
+    return found.where((rare & F.col("damaging")) | known).select(*calls.columns)

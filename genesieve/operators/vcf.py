@@ -450,3 +450,15 @@ def vcf_info_columns(vcf: VcfInput, declarations=None) -> DataFrame:
 def vcf_genotypes(records: DataFrame) -> DataFrame:
     """Well-formed records with their nested ``genotypes`` (see :func:`with_genotypes`)."""
     return with_genotypes(records)
+
+
+def excerpt(vcf: VcfInput, kept: DataFrame) -> DataFrame:
+    """The header lines of every valid file and the lines that ``kept`` names by
+    file_name and line_no, without a trailing carriage return.
+
+    ``kept`` should be a stored table: if it is small, Spark then broadcasts it
+    and the text is not shuffled."""
+    valid = bounded_broadcast(_files_with_status(vcf, "valid").select("file_name"), STATUS_BROADCAST_ROWS)
+    header = vcf.lines.where(F.col("value").startswith("#")).join(valid, "file_name", "left_semi")
+    records = vcf.lines.where(_is_record(F.col("value"))).join(kept.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+    return clean_lines(header.unionByName(records))

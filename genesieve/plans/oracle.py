@@ -785,6 +785,12 @@ WHERE (rare_damaging OR in_clinvar OR in_hgmd)
   AND NOT EXISTS (SELECT 1 FROM with_both w WHERE w.flag = 1 AND w.file_name = t.file_name AND {_key_eq("w", "t")})
 """
 
+EXPORT_REPORTED_VCF_SQL = _ctes() + """
+SELECT l.file_name, l.line_no, l.value FROM lines l JOIN file_status s ON s.file_name = l.file_name AND s.status = 'valid'
+WHERE starts_with(l.value, '#')
+   OR EXISTS (SELECT 1 FROM with_both w WHERE w.flag = 1 AND w.file_name = l.file_name AND w.line_no = l.line_no)
+"""
+
 VARIANTS_TO_ANNOTATE_SQL = _ctes() + SPLIT_ROWS + f"""
 , carried AS (
   SELECT file_name, chromosome, start, reference, alternate, adjusted_calls FROM recalled WHERE alternate IS NOT NULL
@@ -999,6 +1005,7 @@ ORACLE_SQL: dict[str, str] = {
     "exclude_split_multiallelic": EXCLUDE_SPLIT_MULTIALLELIC_SQL,
     "multiallelic_missed_findings": MULTIALLELIC_MISSED_FINDINGS_SQL,
     "variants_to_annotate": VARIANTS_TO_ANNOTATE_SQL,
+    "export_reported_vcf": EXPORT_REPORTED_VCF_SQL,
     "variant_annotation_table": VARIANT_ANNOTATION_TABLE_SQL,
     "filter_from_call_table": FILTER_GENOME_WIDE_SQL,
     "trio_recessive_candidates": TRIO_RECESSIVE_CANDIDATES_SQL,

@@ -545,3 +545,18 @@ def variants_to_annotate(spark, base_dir):
     variants = materialize(M.variants_to_annotate(vcf, tables.consequences), f"{out}/variants")
     write_sites(variants, f"{out}/vcf")
     return variants
+
+
+def export_reported_vcf(spark, base_dir):
+    """Writes for every valid file a smaller VCF with its header and the records
+    that its genome-wide report rests on, and returns the written lines."""
+    from genesieve.plans.vcf_export import write_vcf_files
+
+    tables, vcf = open_cohort(spark, base_dir)
+    out = _job_dir(spark, "reported-vcf")
+    calls = P.pipeline_calls(vcf, BOTH_SOURCES).select("file_name", "line_no", *KEY, "max_gnomad_topmed")
+    reported = VT.reported_calls(calls, VT.variant_facts(tables.annotations, BOTH_SOURCES), BOTH_SOURCES)
+    reported = materialize(reported.select("file_name", "line_no"), f"{out}/records")
+    lines = materialize(V.excerpt(vcf, reported), f"{out}/lines")
+    write_vcf_files(lines, f"{out}/vcf")
+    return lines

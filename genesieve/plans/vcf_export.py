@@ -33,3 +33,16 @@ def write_sites(variants: DataFrame, path: str, per_file: int = SITES_PER_FILE)
         lines = variants.sparkSession.range(0, 1, 1, 1).select(F.lit(SITES_HEADER).alias("value"))
     lines.write.option("compression", "gzip").text(path)
     return files
+
+
+def write_vcf_files(lines: DataFrame, path: str) -> None:
+    """Writes (file_name, line_no, value) lines as one gzipped VCF per file, in
+    a folder ``file_name=<name>`` below ``path``, ordered by line number.  Signs
+    such as '/' in a name are percent-encoded.
+
+    Spark moves each folder into place as a whole, and a rerun replaces it, so
+    that every file is there once."""
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.repartition(parts, "file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "value")
+    writer = ordered.write.partitionBy("file_name").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("compression", "gzip").option("maxRecordsPerFile", 0).text(path)

@@ -4,6 +4,7 @@ import glob
 import gzip
 import os
 import tempfile
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,29 @@ def test_genes_at_positions(spark):
     expected = {(c, s): sorted(g for where, g, a, b in genes if where == c and a <= s <= b) for c in "12" for s in starts}
     assert {(r["chromosome"], r["start"]): r["symbols"] for r in found.collect()} == expected
     assert all(r["n_files"] == r["start"] for r in found.collect())
+
+
+def test_an_exported_vcf_gives_the_same_report(spark, base):
+    """The written files are read back: ordered, one per valid sample file, and enough for the whole report."""
+    from genesieve.operators import prioritize as P
+    from genesieve.operators import vcf as V
+    from genesieve.plans.vcf_export import write_vcf_files
+
+    lines = Q.export_reported_vcf(spark, base)
+    out = tempfile.mkdtemp(prefix="reported-")
+    write_vcf_files(lines, out)
+    write_vcf_files(lines, out)  # a rerun replaces its files
+    want: dict = {}
+    for r in sorted(lines.collect(), key=lambda r: (r["file_name"], r["line_no"])):
+        want.setdefault(r["file_name"], []).append(r["value"])
+    found = {}
+    for path in glob.glob(f"{out}/file_name=*/*.gz"):
+        name = unquote(os.path.basename(os.path.dirname(path)).removeprefix("file_name="))
+        assert name not in found
+        with gzip.open(path, "rt", encoding="utf-8", newline="\n") as file:
+            found[name] = file.read().removesuffix("\n").split("\n")
+    assert found == want
+    numbered = [(name, i + 1, value) for name, values in found.items() for i, value in enumerate(values)]
+    again = V.prepare_vcf(spark.createDataFrame(numbered, "file_name string, line_no long, value string"))
+    report = P.filter_genome_wide(again, load_cohort(spark, base).annotations, Q.BOTH_SOURCES)
+    assert _same(Q.filter_genome_wide(spark, base), report)
