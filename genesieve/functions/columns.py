@@ -235,3 +235,23 @@ def variant_text(prefix: str = "") -> Column:
         F.col(prefix + "reference"),
         F.col(prefix + "alternate"),
     )
+
+
+def trimmed_key(start, reference, alternate) -> dict:
+    """A variant key without the letters that both alleles share at their ends:
+    first at the right, then at the left, where ``start`` moves on.  Each allele
+    keeps one letter.  Alleles with other signs than letters stay as they are."""
+    start, reference, alternate = (F.col(c) if isinstance(c, str) else c for c in (start, reference, alternate))
+    both = F.concat(reference, F.lit(" "), alternate)
+    # the shortest beginning whose rest also ends the other allele
+    ends = r"^([A-Za-z]+?)([A-Za-z]*) ([A-Za-z]+)\2$"
+    left = F.regexp_replace(both, ends, "$1 $3")
+    beginnings = r"^([A-Za-z]*)([A-Za-z]+) \1([A-Za-z]+)$"
+    part = lambda i: F.regexp_extract(left, beginnings, i)
+    # most variants are single letters, which need no pattern
+    long = (F.length(reference) > 1) & (F.length(alternate) > 1) & both.rlike("^[A-Za-z]+ [A-Za-z]+$")
+    return {
+        "start": F.when(long, start + F.length(part(1))).otherwise(start),
+        "reference": F.when(long, part(2)).otherwise(reference),
+        "alternate": F.when(long, part(3)).otherwise(alternate),
+    }

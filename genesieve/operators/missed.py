@@ -10,7 +10,7 @@ from genesieve.model import KEY, FilterParams
 from genesieve.operators import annotations as A
 from genesieve.operators import variants as VR
 from genesieve.operators import vcf as V
-from genesieve.operators.variant_table import variant_facts
+from genesieve.operators.variant_table import reported_calls, variant_facts
 from genesieve.sources.tables import Annotations
 
 # Width of the position blocks in which genes are looked up.  Most genes span
@@ -67,3 +67,28 @@ def multiallelic_missed_findings(vcf: V.VcfInput, annotations: Annotations, para
     rare_damaging = F.col("split_rare") & F.col("damaging")
     missed = found.where(F.col("split") & (rare_damaging | known) & ~reported)
     return missed.select("file_name", *KEY, rare_damaging.alias("rare_damaging"), "in_clinvar", "in_hgmd")
+
+
+def with_trimmed_keys(annotations: Annotations) -> Annotations:
+    """The annotation tables under the shortest form of each variant's alleles."""
+    key = C.trimmed_key("start", "reference", "alternate")
+    tables = (annotations.consequences, annotations.dbnsfp, annotations.clinvar, annotations.hgmd)
+    return Annotations(*(table and table.withColumns(key) for table in tables))
+
+
+def padded_allele_findings(calls: DataFrame, annotations: Annotations, params: FilterParams = FilterParams()) -> DataFrame:
+    """Carried variants that are reported only once shared letters are trimmed
+    from the alleles of calls and annotations, with both forms of their key.
+
+    ``calls`` are carrier calls.  A variant that a file reports as written is
+    left out, also if another of its calls there is not reported."""
+    # of several calls of a variant in a file, the rarest decides
+    written = calls.groupBy("file_name", *KEY).agg(F.min("max_gnomad_topmed").alias("max_gnomad_topmed"))
+    original = [F.col(c).alias(f"written_{c}") for c in KEY]
+    trimmed = written.select("*", *original).withColumns(C.trimmed_key("start", "reference", "alternate"))
+    found = reported_calls(trimmed, variant_facts(with_trimmed_keys(annotations), params), params)
+    found = found.select(
+        "file_name", *(F.col(f"written_{c}").alias(c) for c in KEY), *(F.col(c).alias(f"trimmed_{c}") for c in KEY if c != "chromosome")
+    )
+    reported = reported_calls(written, variant_facts(annotations, params), params)
+    return found.join(reported, ["file_name", *KEY], "left_anti")

@@ -123,3 +123,24 @@ def test_clinvar_labels(spark):
     )
     assert [r["p"] for r in df.select(C.is_pathogenic("s").alias("p")).collect()] == [True, True, False, False, False, False]
     assert [r["b"] for r in df.select(C.is_benign("s").alias("b")).collect()] == [False, False, False, False, False, True]
+
+
+def test_trimmed_keys_match_letter_by_letter_trimming(spark):
+    import random
+
+    rng = random.Random(7)
+    allele = lambda: "".join(rng.choice("AACg") for _ in range(rng.randint(1, 6)))
+    keys = [(rng.randrange(100), allele(), allele()) for _ in range(500)]
+    keys += [(5, "A*T", "C*T"), (5, "AT", "<DEL>"), (5, "AT", None), (5, "", "A"), (5, "A" * 3000, "A" * 2999)]
+
+    def trim(start, a, b):
+        if not (a and b and (a + b).isalpha()):
+            return start, a, b
+        while min(len(a), len(b)) > 1 and a[-1] == b[-1]:
+            a, b = a[:-1], b[:-1]
+        while min(len(a), len(b)) > 1 and a[0] == b[0]:
+            start, a, b = start + 1, a[1:], b[1:]
+        return start, a, b
+
+    df = spark.createDataFrame(keys, "start long, reference string, alternate string").coalesce(1)
+    assert [tuple(r) for r in df.withColumns(C.trimmed_key("start", "reference", "alternate")).collect()] == [trim(*k) for k in keys]
