@@ -22,8 +22,8 @@ from genesieve.llm.storage import saved
 from genesieve.llm.text import id_and_text, slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: About so many documents with candidates at most are drawn to train the classifier.
-TRAINING_DOCUMENTS = 20_000
+#: About so many candidates at most are drawn, from all documents alike, to train the classifier.
+TRAINING_STRINGS = 50_000
 SHORTEST_SECRET = 8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -116,8 +116,8 @@ def candidates(text: str, taken: list[Span]) -> list[dict]:
         if end - start < SHORTEST_SECRET or k < len(taken) and taken[k][0] < end:
             continue
         string, before = text[start:end], text[max(0, start - 24) : start]
-        code = sum((v + 1) * 3**i for i, v in enumerate(labeler_votes(string[:256], before)))
-        found.append({"start": start, "end": end, "votes": code, "features": _features(string[:256], before)})
+        code = sum((v + 1) * 3**i for i, v in enumerate(labeler_votes(string, before)))
+        found.append({"start": start, "end": end, "votes": code, "features": _features(string, before)})
     return found
 
 
@@ -191,10 +191,10 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     if not counts:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     secret = secret_probabilities(counts)
-    share = min(1.0, TRAINING_DOCUMENTS / strings.count())
-    sample = strings.where(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1_000_003)) / 1_000_003 <= share)
-    # one document adds no more than its first strings to the classifier's sample
-    rows = sample.select("doc_id", F.slice("candidates", 1, 20).alias("c")).select("doc_id", F.inline("c")).collect() or strings.limit(1).select("doc_id", F.inline("candidates")).collect()
+    share = min(1.0, TRAINING_STRINGS / sum(counts.values()))
+    every = strings.select("doc_id", F.inline("candidates"))
+    drawn = F.pmod(F.xxhash64("doc_id", "start", F.lit(4)), F.lit(1_000_003)) / 1_000_003 <= share
+    rows = every.where(drawn).collect() or every.limit(1).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["start"]))
     weights = train_classifier(np.array([r["features"] for r in rows], float), np.array([secret[r["votes"]] for r in rows]))
     return found.select("doc_id", "base", F.array_sort(F.concat("base", _classify(weights.tolist()))).alias("spans"))

@@ -164,3 +164,11 @@ def test_quality_of_documents_not_learnt_from(spark, corpus, data_root):
     found = quality.score_quality(corpus, labels.where((F.col("quality") == 1) & ~kept)).join(labels.where(kept), "doc_id")
     right = ((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("double")
     assert found.groupBy("quality").agg(F.avg(right).alias("r")).agg(F.min("r")).first()[0] > 0.9
+
+
+def test_long_strings_are_judged_whole():
+    # a made-up key behind a long run of letters
+    (found,) = personal.candidates("k" * 400 + "1a2b3c4d", [])
+    (start,) = personal.candidates("k" * 400 + "1", [])
+    assert (found["start"], found["end"]) == (0, 408)
+    assert found["votes"] != start["votes"]
