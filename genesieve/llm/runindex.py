@@ -6,13 +6,22 @@ import numpy as np
 
 
 def _ranks(key: np.ndarray) -> tuple[np.ndarray, int]:
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
     rank = np.empty(len(key), np.int64)
     rank[order] = new
     return rank, int(new[-1]) + 1
 
 
+def _joined(rank: np.ndarray, offsets: list[int], base: int) -> np.ndarray:
+    """The ranks at some offsets from each position as one number; 0 stands for places behind the end."""
+    key = np.zeros(len(rank), np.int64)
+    for offset in offsets:
+        key *= base
+        key[: max(0, len(rank) - offset)] += rank[offset:] + 1
+    return key
+
+
 class RunIndex:
     """Tells, for each stretch of ``length`` characters, the smallest owner of a string that holds it.
 
@@ -27,28 +36,29 @@ class RunIndex:
         ends = np.cumsum(self.sizes + 1) - 1
         text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + n
         text[ends] = np.arange(n)
-        rank, span, prefix = text, 1, None
-        while True:
-            if 2 * span > length and prefix is None:  # equal pairs of ranks: equal in the first ``length`` characters
-                ahead = np.concatenate([rank[length - span :], np.full(length - span, -1)])
-                prefix = rank * (len(text) + n + 257) + ahead
-            if prefix is not None and rank is not text and distinct == len(text):
-                break
-            ahead = np.concatenate([rank[span:], np.full(min(span, len(text)), -1)])[: len(text)]
-            rank, distinct = _ranks(rank * (len(text) + n + 257) + ahead + 1)
-            span *= 2
-        suffix = np.argsort(rank)
+        base = len(text) + n + 257
+        fold = 3 if base**3 < 1 << 63 else 2  # ranks that fit one number
+        rank, span, distinct, prefix = text, 1, 0, None
+        while prefix is None or distinct < len(text):
+            if prefix is None and fold * span >= length:  # equal in the first ``length`` characters
+                prefix = _joined(rank, [min(i * span, length - span) for i in range(fold)], base)
+            rank, distinct = _ranks(_joined(rank, [i * span for i in range(fold)], base))
+            span *= fold
+        suffix = np.empty(len(text), np.int64)
+        suffix[rank] = np.arange(len(text))
         before = text[suffix - 1]
         self.run = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         self.step = rank[suffix[self.run] - 1]
         group = prefix[suffix]
         self.group = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        self.smallest = np.minimum.reduceat(owners[np.searchsorted(ends, suffix)], self.group)
+        self.smallest = np.minimum.reduceat(np.repeat(owners, self.sizes + 1)[suffix], self.group)
 
     def smallest_owners(self) -> list[np.ndarray]:
         """For each string, the smallest owner of each of its stretches, by position. All strings are streamed side by
         side from their last character to their first."""
-        found = [np.zeros(max(0, s - self.length + 1), np.int64) for s in self.sizes]
+        count = np.maximum(self.sizes - self.length + 1, 0)
+        first = np.cumsum(count) - count
+        found = np.zeros(int(count.sum()), np.int64)
         string = np.arange(len(self.sizes))
         row = string.copy()  # the end marks sort first
         for matched in range(1, int(self.sizes.max(initial=0)) + 1):
@@ -57,7 +67,6 @@ class RunIndex:
             run = np.searchsorted(self.run, row, "right") - 1
             row = self.step[run] + row - self.run[run]
             if matched >= self.length:
-                owner = self.smallest[np.searchsorted(self.group, row, "right") - 1]
-                for s, o in zip(string.tolist(), owner.tolist()):
-                    found[s][self.sizes[s] - matched] = o
-        return found
+                place = first[string] + self.sizes[string] - matched
+                found[place] = self.smallest[np.searchsorted(self.group, row, "right") - 1]
+        return np.split(found, first[1:])
