@@ -29,8 +29,11 @@ MANIFEST_SCHEMA = (
 
 
 def _batch_vcf(lines: DataFrame, batch: DataFrame, status_path: str) -> V.VcfInput:
+    """The batch's files.  Their lines are kept until the caller unpersists
+    them, so that a batch searches the table of all lines only once."""
     files = batch.select("file_name").distinct()
-    return V.prepare_vcf(lines.join(files, "file_name", "left_semi"), batch, status_path)
+    own = lines.select("file_name", "line_no", "value").join(files, "file_name", "left_semi").persist()
+    return V.VcfInput(own, V.prepare_vcf(own, batch, status_path).status)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -64,6 +67,14 @@ def _read_by_sample(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+def _replace_samples(rows: DataFrame, path: str) -> None:
+    """Replaces the partitions of the samples in ``rows`` and leaves all others.
+    A sample's rows are gathered first, so that a batch writes one file per
+    sample and not one per sample and task."""
+    gathered = rows.repartition("sample")
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sample").parquet(path)
+
+
 def _run(query_builder, checkpoint_dir: str, trigger_once: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -94,6 +105,7 @@ def stream_reports(
         V.quarantine_vcf_lines(vcf).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         report = P.filter_genome_wide(vcf, annotations, params)
         report.write.mode("overwrite").parquet(f"{out_dir}/reports/batch_id={batch_id}")
+        vcf.lines.unpersist()
 
     return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
 
@@ -152,6 +164,7 @@ def stream_carrier_counts(
             carriers.join(changed.select("file_name", "sample"), "file_name")
             .groupBy(*KEY, "sample")
             .agg(F.max((F.col("adjusted_calls") == F.array(F.lit(1), F.lit(1))).cast("int")).alias("hom"))
+            .persist()  # for the delta and the contributions
         )
         delta_path = f"{state_dir}/deltas/v={batch_id}"
         if not _exists(spark, f"{delta_path}/_SUCCESS"):
@@ -168,12 +181,9 @@ def stream_carrier_counts(
         # A row without a key marks an upload that carries nothing, so that it
         # too replaces what the sample's earlier upload contributed.
         marker = changed.select("sample")
-        (
-            fresh.unionByName(marker, allowMissingColumns=True).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sample")
-            .parquet(f"{state_dir}/contrib")
-        )
+        _replace_samples(fresh.unionByName(marker, allowMissingColumns=True), f"{state_dir}/contrib")
+        fresh.unpersist()
+        vcf.lines.unpersist()
 
     return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
 
@@ -294,8 +304,8 @@ def upsert_sample_reports(
         marker_rows = newest.select(
             "file_name", "sample", "_uploaded_at", *[F.lit(None).cast(report.schema[c].dataType).alias(c) for c in report.columns if c != "file_name"]
         ).withColumn("_marker", F.lit(True))
-        out = rows.unionByName(marker_rows)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sample").parquet(data)
+        _replace_samples(rows.unionByName(marker_rows), data)
+        vcf.lines.unpersist()
 
     return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
 

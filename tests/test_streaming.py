@@ -97,3 +97,9 @@ def test_upload_without_carriers_replaces_the_earlier_one(spark):
     state = tempfile.mkdtemp(prefix="counts-")
     U.stream_carrier_counts(_stage(spark, rows, 1), lines, consequences, state, tempfile.mkdtemp(prefix="ckpt-"))
     assert [tuple(r) for r in U.latest_counts(spark, state).select("start", "n_carriers").collect()] == [(100, 1)]
+
+
+def test_samples_are_stored_in_one_file_each(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "concat('B', id % 3) AS sample")
+    U._replace_samples(rows, str(tmp_path / "t"))
+    assert [len(list(p.glob("part-*"))) for p in (tmp_path / "t").glob("sample=*")] == [1, 1, 1]
