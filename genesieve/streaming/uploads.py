@@ -99,15 +99,19 @@ def stream_reports(
     malformed lines go to ``out_dir/quarantine``.  Late files are processed
     like any other: nothing is dropped for lateness."""
     out_dir = out_dir.rstrip("/")
+    variants = P.reportable_variants(annotations, params).persist()  # for all batches
 
     def handle(batch: DataFrame, batch_id: int):
         vcf = _batch_vcf(lines, batch, f"{out_dir}/status/batch_id={batch_id}")
         V.quarantine_vcf_lines(vcf).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        report = P.filter_genome_wide(vcf, annotations, params)
+        report = P.report_annotated(P.pipeline_calls(vcf, params), variants, params)
         report.write.mode("overwrite").parquet(f"{out_dir}/reports/batch_id={batch_id}")
         vcf.lines.unpersist()
 
-    return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
+    try:
+        return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
+    finally:
+        variants.unpersist()
 
 
 def read_stream_reports(spark: SparkSession, out_dir: str, columns) -> DataFrame:
