@@ -122,3 +122,15 @@ def test_restart_on_another_day_keeps_one_report_each(spark, data_root):
 def test_names_that_differ_in_one_sign_have_folders_of_their_own(spark):
     names = spark.createDataFrame([("s/x.vcf",), ("s_x.vcf",), ("s x.vcf",)], "n string")
     assert names.select(jobs._safe("n")).distinct().count() == 3
+
+
+def test_reports_are_moved_into_place_side_by_side(spark, tmp_path, monkeypatch):
+    import threading
+
+    from genesieve.plans import report as R
+
+    both = threading.Barrier(2, timeout=20)  # opens when two reports are written at once
+    monkeypatch.setattr(R, "_header_only_report", lambda *_: both.wait())
+    rows = spark.createDataFrame([], "file_name string, chromosome string, start bigint, reference string, alternate string")
+    names = spark.createDataFrame([("a", "a/r"), ("b", "b/r")], "file_name string, report_path string")
+    assert {r["n_rows"] for r in R.write_reports(spark, rows, names, str(tmp_path / "out")).collect()} == {0}
