@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from genesieve.session import bounded_broadcast, materialize
+
 # First line of every VCF file.
 VCF_SIGNATURE = "##fileformat=VCF"
+# Most blocks of files whose line offsets (a name and three numbers each) are
+# broadcast; beyond it the lines are shuffled to their offsets.
+OFFSET_BROADCAST_ROWS = 200_000
 
 
 def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
@@ -34,8 +39,10 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     return _number_lines(raw)
 
 
-def _number_lines(raw: DataFrame) -> DataFrame:
-    """Line numbers from the position of each line in its block of a file."""
+def _number_lines(raw: DataFrame, offsets_path: str | None = None) -> DataFrame:
+    """Line numbers from the position of each line in its block of a file.  With
+    ``offsets_path``, a new folder, the offsets of the blocks are stored there
+    and the text itself is not shuffled."""
     blocks = raw.groupBy("file_name", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
     )
@@ -43,6 +50,8 @@ def _number_lines(raw: DataFrame) -> DataFrame:
     offsets = blocks.select(
         "file_name", "block", "first_pos", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset")
     )
+    if offsets_path is not None:
+        offsets = bounded_broadcast(materialize(offsets, offsets_path), OFFSET_BROADCAST_ROWS)
     return raw.join(offsets, ["file_name", "block"]).select(
         "file_name", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"), "value"
     )
@@ -69,7 +78,7 @@ def stage_vcf_files(spark: SparkSession, path: str, staged: str) -> DataFrame:
         "value",
     )
     raw.write.parquet(staged)
-    return _number_lines(spark.read.parquet(staged))
+    return _number_lines(spark.read.parquet(staged), f"{staged.rstrip('/')}-offsets")
 
 
 def read_vcf_text(spark: SparkSession, paths) -> DataFrame:

@@ -124,6 +124,17 @@ def test_names_that_differ_in_one_sign_have_folders_of_their_own(spark):
     assert names.select(jobs._safe("n")).distinct().count() == 3
 
 
+def test_staged_text_is_not_shuffled_to_number_its_lines(spark, tmp_path):
+    from genesieve.sources.text import stage_vcf_files
+
+    (tmp_path / "in").mkdir()
+    for name in "ab":
+        (tmp_path / "in" / name).write_text("".join(f"{name}{i}\n" for i in range(1, 4)))
+    lines = stage_vcf_files(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+    assert sorted(map(tuple, lines.collect())) == [(n, i, f"{n}{i}") for n in "ab" for i in (1, 2, 3)]
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reports_are_moved_into_place_side_by_side(spark, tmp_path, monkeypatch):
     import threading
 
