@@ -6,6 +6,8 @@ follow from two prefix sums."""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -114,10 +116,19 @@ def split_words(texts: list[bytes | None], separator: np.ndarray = WHITESPACE) -
     return Words(data, start, end, np.searchsorted(start, begins))
 
 
+def release_memory() -> None:
+    """Give memory that earlier tasks freed back to the system. A worker lives on from task to task, and its allocators
+    would otherwise keep the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``limit`` bytes of text, or one longer document."""
     import pyarrow.compute as pc
 
+    release_memory()
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         begin = 0

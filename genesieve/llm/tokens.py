@@ -6,6 +6,7 @@ columns of words, because a corpus has too many different ones to touch each in
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,10 @@ class Words:
         begin, length = (np.cumsum(self.size) - self.size)[place], self.size[place]
         return self.ids[np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())]
 
+    def at(self, place: np.ndarray) -> Words:
+        """The words at these places, with their ids."""
+        return Words(self.words.take(pa.array(place)), self.size[place], self.of(place))
+
     def with_(self, other: Words) -> Words:
         return Words(pa.concat_arrays([self.words, other.words]), np.append(self.size, other.size), np.append(self.ids, other.ids))
 
@@ -65,10 +70,14 @@ class WordEncoder:
         texts = pc.replace_substring_regex(pc.fill_null(texts, ""), _STOP, r"\1 \2\3")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         named = words.flatten().dictionary_encode()
-        place = pc.fill_null(pc.index_in(named.dictionary, self.known.words), -1).to_numpy().astype(np.int64)
+        # The few words at hand are hashed, and the many known ones looked up among them; none of the known is copied.
+        at = pc.index_in(self.known.words, named.dictionary)
+        held = np.flatnonzero(at.is_valid().to_numpy(zero_copy_only=False))
+        place = np.full(len(named.dictionary), -1, np.int64)
+        place[at.drop_null().to_numpy()] = np.arange(len(held))
         new = self._encode(named.dictionary.filter(pa.array(place < 0)))
-        place[place < 0] = len(self.known.size) + np.arange(len(new.size))
-        every = self.known.with_(new)
+        place[place < 0] = len(held) + np.arange(len(new.size))
+        every = self.known.at(held).with_(new)
         place = place[named.indices.to_numpy()]
         ids = every.of(place).tobytes()
         end = np.concatenate([[0], np.cumsum(every.size[place])])
@@ -77,6 +86,8 @@ class WordEncoder:
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _remember(self, new: Words) -> None:
+        if not len(new.size):
+            return
         short = pc.less_equal(pc.binary_length(new.words), LONGEST)
         place = np.flatnonzero(short.to_numpy(zero_copy_only=False))
         new = Words(new.words.filter(short), new.size[place], new.of(place))
@@ -108,7 +119,10 @@ _encoders: dict[int, WordEncoder] = {}
 
 
 def encoder(definition: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer, kept from task to task."""
+    """The worker's encoder for a tokenizer, kept from task to task.
+
+    Each task has one core, so threads of the tokenizer would only cost memory."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = hash(definition)
     if key not in _encoders:
         _encoders.clear()

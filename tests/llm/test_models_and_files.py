@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from genesieve.llm import codes, language, packing, personal, quality, tokens, warc
+from genesieve.llm.text import slices
 from genesieve.llm.tokens import WordEncoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -47,6 +48,18 @@ def test_text_without_spaces_is_not_remembered(monkeypatch):
     assert encode.known.words.nbytes + encode.known.ids.nbytes < 4000
 
 
+def test_text_operators_start_without_memory_of_earlier_tasks():
+    def held():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [b"x" * 50_000 for _ in range(4000)]
+    blocks = blocks[-1:]  # the last one keeps the heap from shrinking
+    before = held()
+    assert len(list(slices(iter([pa.record_batch({"text": ["a", None]})])))) == 1
+    assert before - held() > 100_000_000 and blocks
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(1)
     texts = [None, "", *(" ".join(rng.choice(["word", "tok.", "é", "12"]) for _ in range(rng.choice([3, 50, 900, 9000]))) for _ in range(60))]
