@@ -7,18 +7,20 @@ import numpy as np
 
 def _ranks(key: np.ndarray) -> tuple[np.ndarray, int]:
     order = np.argsort(key)
-    new = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
+    ordered = key[order]
+    new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
     rank = np.empty(len(key), np.int64)
     rank[order] = new
     return rank, int(new[-1]) + 1
 
 
-def _joined(rank: np.ndarray, offsets: list[int], base: int) -> np.ndarray:
-    """The ranks at some offsets from each position as one number; 0 stands for places behind the end."""
+def _joined(rank: np.ndarray, left: np.ndarray, offsets: list[int], base: int) -> np.ndarray:
+    """The ranks at some offsets from each position as one number; 0 stands for places behind the string's end, which
+    has ``left`` more characters."""
     key = np.zeros(len(rank), np.int64)
     for offset in offsets:
         key *= base
-        key[: max(0, len(rank) - offset)] += rank[offset:] + 1
+        key[: max(0, len(rank) - offset)] += (rank[offset:] + 1) * (left[: max(0, len(rank) - offset)] > offset)
     return key
 
 
@@ -32,26 +34,33 @@ class RunIndex:
 
     def __init__(self, strings: list[bytes], owners: np.ndarray, length: int):
         self.length, self.sizes = length, np.array([len(s) for s in strings])
-        n = len(strings)
         ends = np.cumsum(self.sizes + 1) - 1
-        text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + n
-        text[ends] = np.arange(n)
-        base = len(text) + n + 257
-        fold = 3 if base**3 < 1 << 63 else 2  # ranks that fit one number
-        rank, span, distinct, prefix = text, 1, 0, None
-        while prefix is None or distinct < len(text):
+        data = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
+        place = np.arange(len(data))
+        left = np.repeat(ends, self.sizes + 1) - place
+        # the characters in use are numbered, so that one number holds many of them
+        used = np.bincount(data, minlength=256) > 0
+        rank, base, span = (np.cumsum(used) - 1)[data], int(used.sum()) + 1, 1
+        fold, prefix = max(2, int(62 / np.log2(base))), None
+        while True:
             if prefix is None and fold * span >= length:  # equal in the first ``length`` characters
-                prefix = _joined(rank, [min(i * span, length - span) for i in range(fold)], base)
-            rank, distinct = _ranks(_joined(rank, [i * span for i in range(fold)], base))
-            span *= fold
-        suffix = np.empty(len(text), np.int64)
-        suffix[rank] = np.arange(len(text))
-        before = text[suffix - 1]
-        self.run = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+                prefix = _joined(rank, left, [min(i * span, length - span) for i in range(-(-length // span))], base)
+            rank, distinct = _ranks(_joined(rank, left, [i * span for i in range(fold)], base))
+            span, base = span * fold, distinct + 1
+            if span >= self.sizes.max(initial=0) and prefix is not None:
+                break
+            fold = max(2, int(62 / np.log2(base)))
+        # equal ends of strings follow each other like the strings
+        suffix = np.sort(rank << 32 | place) & 0xFFFFFFFF
+        rank[suffix] = place
+        before = np.where(left[suffix - 1] > 0, data[suffix - 1].astype(np.int64), -1 - suffix)  # each end mark differs
+        begins = np.concatenate([[True], before[1:] != before[:-1]])
+        self.run, self.run_at = np.flatnonzero(begins), np.cumsum(begins) - 1
         self.step = rank[suffix[self.run] - 1]
         group = prefix[suffix]
-        self.group = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        self.smallest = np.minimum.reduceat(np.repeat(owners, self.sizes + 1)[suffix], self.group)
+        begins = np.concatenate([[True], group[1:] != group[:-1]])
+        self.group_at = np.cumsum(begins) - 1
+        self.smallest = np.minimum.reduceat(np.repeat(owners, self.sizes + 1)[suffix], np.flatnonzero(begins))
 
     def smallest_owners(self) -> list[np.ndarray]:
         """For each string, the smallest owner of each of its stretches, by position. All strings are streamed side by
@@ -64,9 +73,9 @@ class RunIndex:
         for matched in range(1, int(self.sizes.max(initial=0)) + 1):
             going = self.sizes[string] >= matched
             string, row = string[going], row[going]
-            run = np.searchsorted(self.run, row, "right") - 1
+            run = self.run_at[row]
             row = self.step[run] + row - self.run[run]
             if matched >= self.length:
                 place = first[string] + self.sizes[string] - matched
-                found[place] = self.smallest[np.searchsorted(self.group, row, "right") - 1]
+                found[place] = self.smallest[self.group_at[row]]
         return np.split(found, first[1:])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from genesieve.llm.runindex import RunIndex
 from genesieve.llm.storage import saved
-from genesieve.llm.text import as_bytes, byte_values, id_and_text, run_hashes, span_hashes, whole_groups
+from genesieve.llm.text import as_bytes, byte_values, id_and_text, span_hashes, whole_groups
 
 LENGTH = 50
 ANCHOR = 20
@@ -35,10 +35,14 @@ ANCHOR = 20
 REACH = LENGTH - ANCHOR + 1
 #: Average size of a block; a longer document makes a longer block.
 BYTES_PER_BLOCK = 3 << 19
-#: Bytes of surroundings in one index.
-INDEXED = 1 << 20
-#: Places of an anchor whose surroundings still fit one index.
-CROWDED = INDEXED // (2 * LENGTH - ANCHOR)
+#: Bytes whose hashes are found at a time, so that they stay in the processor's cache.
+IN_CACHE = 1 << 14
+#: Bytes of surroundings in one index; those of one anchor may take more, up to CROWDED places.
+INDEXED = 1 << 17
+#: Places of an anchor whose surroundings still go to one index, which has at most 1 MB then.
+CROWDED = (1 << 20) // (2 * LENGTH - ANCHOR)
+
+_ODD = np.random.default_rng(3).integers(1 << 62, 1 << 63, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
@@ -51,6 +55,20 @@ def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     return least(values[:-rest], values[rest:]) if rest else values
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ANCHOR bytes from each place on. It only has to choose alike everywhere: what two anchors have in
+    common is compared by their surroundings."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * _ODD[0]  # eight bytes from each place on
+    words ^= words >> np.uint64(32)
+    n = len(data) - ANCHOR + 1
+    found = words[:n] * _ODD[1]
+    found += words[8 : 8 + n] * _ODD[2]
+    found += words[ANCHOR - 8 :]
+    found ^= found >> np.uint64(32)
+    found *= _ODD[3]
+    return found
+
+
 def _repeated(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as ``count`` says, and how often it came before."""
     row = np.repeat(np.arange(len(count)), count)
@@ -77,9 +95,13 @@ class _Block:
             self._find_anchors()
 
     def _find_anchors(self) -> None:
-        least = _sliding(run_hashes(byte_values(self.data), ANCHOR), REACH, np.minimum)
+        least = np.empty(len(self.data) - LENGTH + 1, np.uint64)
+        for at in range(0, len(least), IN_CACHE):
+            least[at : at + IN_CACHE] = _sliding(_anchor_hashes(self.data[at : at + IN_CACHE + LENGTH - 1]), REACH, np.minimum)
         # strings begin[i] .. begin[i + 1] - 1 have the same anchor and document
-        begin = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, np.append(self.first[self.first < len(least)], 0))
+        changes = np.concatenate([[True], least[1:] != least[:-1]])
+        changes[self.first[self.first < len(least)]] = True
+        begin = np.flatnonzero(changes)
         owner = np.searchsorted(self.first + self.sizes, begin, "right")
         count = np.minimum(np.append(begin[1:], len(least)), (self.first + self.sizes)[owner] - LENGTH + 1) - begin
         inside = count > 0

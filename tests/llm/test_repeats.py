@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,17 @@ def test_repeated_bytes(docs, monkeypatch, crowded):
     assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == want
 
 
+def test_anchors_do_not_depend_on_the_parts_that_are_hashed_at_a_time(monkeypatch):
+    data = np.random.default_rng(5).integers(97, 101, 3000, dtype=np.uint8).tobytes().decode()
+    table = pa.table({"doc_id": [1, 2, 3], "text": [data[:1200], data[1200:], data[:70]]})
+    found = []
+    for size in (1 << 14, 64, 1):
+        monkeypatch.setattr(substrings, "IN_CACHE", size)
+        block = substrings._Block(table, pa.table({"copy": pa.array([], pa.int64())}))
+        found.append([x.tolist() for x in (block.key, block.owner, block.begin, block.end)])
+    assert found[0] == found[1] == found[2] and set(found[0][1]) == {0, 1, 2}
+
+
 def test_surroundings_of_a_common_passage_are_not_compared_in_one_place(spark, monkeypatch):
     monkeypatch.setattr(substrings, "CROWDED", 20)
     rng = random.Random(6)
