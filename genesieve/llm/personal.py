@@ -183,41 +183,69 @@ def _classify(weights: list[float]) -> F.Column:
     return F.transform(F.filter("candidates", lambda c: score(c) > 0), span)
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
-    """Per document: the spans with a fixed pattern (``base``) and all spans, each sorted by start and kind."""
-    found = saved(id_and_text(docs).mapInArrow(_find, FOUND), "personal_candidates")
+def _secret_weights(found: DataFrame) -> list[float] | None:
+    """The classifier, trained on candidates of all documents; None if there are none."""
     strings = found.where(F.size("candidates") > 0)
     counts = {r["votes"]: r["n"] for r in strings.select(F.explode("candidates.votes").alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        return found.select("doc_id", "base", F.col("base").alias("spans"))
+        return None
     secret = secret_probabilities(counts)
     share = min(1.0, TRAINING_STRINGS / sum(counts.values()))
     every = strings.select("doc_id", F.inline("candidates"))
     drawn = F.pmod(F.xxhash64("doc_id", "start", F.lit(4)), F.lit(1_000_003)) / 1_000_003 <= share
     rows = every.where(drawn).collect() or every.limit(1).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["start"]))
-    weights = train_classifier(np.array([r["features"] for r in rows], float), np.array([secret[r["votes"]] for r in rows]))
-    return found.select("doc_id", "base", F.array_sort(F.concat("base", _classify(weights.tolist()))).alias("spans"))
+    return train_classifier(np.array([r["features"] for r in rows], float), np.array([secret[r["votes"]] for r in rows])).tolist()
+
+
+def _found(docs: DataFrame) -> DataFrame:
+    return saved(id_and_text(docs).mapInArrow(_find, FOUND), "personal_candidates")
+
+
+def personal_spans(docs: DataFrame) -> DataFrame:
+    """Per document: the spans with a fixed pattern (``base``) and all spans, each sorted by start and kind."""
+    found = _found(docs)
+    weights = _secret_weights(found)
+    spans = F.col("base") if weights is None else F.array_sort(F.concat("base", _classify(weights)))
+    return found.select("doc_id", "base", spans.alias("spans"))
+
+
+def all_spans(text: str, weights: list[float] | None) -> list[Span]:
+    """The spans that ``personal_spans`` gives for one text."""
+    base = pattern_spans(text)
+    if weights is None or not (strings := candidates(text, base)):
+        return base
+    # the same numbers, added in the same order, as in the stored candidates
+    parts = np.array([c["features"] for c in strings], np.float32).astype(float) * weights
+    scores = np.add.accumulate(parts, axis=1)[:, -1]
+    return sorted(base + [(c["start"], KINDS.index("secret"), c["end"]) for c, score in zip(strings, scores) if score > 0])
+
+
+def mask(text: str, spans: list[Span]) -> str:
+    """``text`` with every span replaced by its kind. Spans may overlap; what an earlier one covers is not written again."""
+    parts, at = [], 0
+    for start, kind, end in spans:
+        parts.append(text[at:start])
+        if end > at:
+            parts.append(f"[{KINDS[kind].upper()}]")
+            at = end
+    return "".join(parts) + text[at:]
 
 
 def masked(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span replaced by its kind in square brackets; all other columns stay."""
-    spans = saved(personal_spans(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("masked_id"), "spans"), "spans")
-    # columns are named by table, since the documents may have some of the same names
-    original, found = docs["text"], spans["spans"]
-    name = F.array(*map(F.lit, KINDS))
-    state = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def step(done, span):
-        # spans may overlap; what an earlier one covers is not written again
-        gap = F.when(span["start"] > done["at"], F.substring(original, done["at"] + 1, span["start"] - done["at"])).otherwise("")
-        label = F.when(span["end"] > done["at"], F.concat(F.lit("["), F.upper(name[span["kind"]]), F.lit("]"))).otherwise("")
-        return F.struct(F.concat(done["text"], gap, label).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
-
-    rest = lambda done: F.concat(done["text"], F.substring(original, done["at"] + 1, F.length(original)))
-    text = F.when(found.isNull(), original).otherwise(F.aggregate(found, state, step, rest))
-    pairs = docs.join(spans, docs["doc_id"] == spans["masked_id"], "left")
-    return pairs.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    """``docs`` with every span replaced by its kind in square brackets; all other columns stay.
+
+    Once the classifier is trained, the spans of a text are found again where the text is. That costs less than to send
+    all texts to their stored spans."""
+    weights = _secret_weights(_found(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = [t and mask(t, all_spans(t, weights)) for t in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _listed(spans: str) -> F.Column:

@@ -131,6 +131,15 @@ def test_personal_data(spark):
     assert (hidden[2], hidden[3], hidden[4]) == (None, "", "plain words")
 
 
+def test_masking_sends_no_text_to_other_tasks(corpus):
+    hidden = personal.masked(corpus)
+    assert "Exchange" not in hidden._jdf.queryExecution().executedPlan().toString()
+    text = {r["doc_id"]: r["text"] for r in corpus.select("doc_id", "text").collect()}
+    spans = personal.personal_spans(corpus).where("size(spans) > 0").collect()
+    want = text | {r["doc_id"]: personal.mask(text[r["doc_id"]], [tuple(s) for s in r["spans"]]) for r in spans}
+    assert {r["doc_id"]: r["text"] for r in hidden.collect()} == want
+
+
 def test_patterns_match_plain_regular_expressions():
     rng = random.Random(1)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
