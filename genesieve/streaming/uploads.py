@@ -218,37 +218,44 @@ def upload_windows(
     the greatest sequenced_at of the rows that arrived before it.  Spark's own
     watermark drops whole windows (by window end) and only between
     micro-batches, so the high-water mark is kept as explicit state instead:
-    batch N reads the mark of version N-1, orders its own rows by arrival
-    (uploaded_at, file_name) to extend it row by row, and writes its kept rows
-    and the new mark as version N.  A replayed batch rewrites the same
-    version, so a restart gives the same result.  Windows are tumbling
-    ``width_days`` intervals of sequenced_at aligned to 1970-01-01 UTC."""
+    batch N stores the greatest sequenced_at of each of its upload days, and
+    that of all earlier batches, as version N.  The marks of earlier days and
+    the order of arrival (uploaded_at, file_name) within a day then give each
+    row's mark, so that no task orders more than one day.  A replayed batch
+    rewrites the same version, so a restart gives the same result.  Windows
+    are tumbling ``width_days`` intervals of sequenced_at aligned to
+    1970-01-01 UTC."""
     out_dir = out_dir.rstrip("/")
     lateness = F.make_dt_interval(F.lit(lateness_days))
+    before_all = F.lit(-(2**63)).cast("bigint")  # the day of what came in earlier batches
 
     def handle(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        prev = _read_parquet(spark, f"{out_dir}/mark/v={batch_id - 1}") if batch_id > 0 else None
-        prev_mark = prev.first()["mark"] if prev is not None else None
-        rows = batch.where(F.col("sequenced_at").isNotNull())
-        # A micro-batch holds the manifest rows of one trigger: a short list.
-        arrival = Window.orderBy("uploaded_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("sequenced_at").over(arrival)
-        if prev_mark is not None:
-            earlier = F.greatest(F.coalesce(earlier, F.lit(prev_mark)), F.lit(prev_mark))
-        marked = rows.withColumn("_before", earlier)
-        kept = marked.where(F.col("_before").isNull() | (F.col("sequenced_at") >= F.col("_before") - lateness))
-        kept.select(
+        day = F.floor(F.unix_seconds("uploaded_at") / 86400)
+        rows = batch.where(F.col("sequenced_at").isNotNull()).withColumn("_day", F.coalesce(day, before_all + 1))
+        marks = rows.select("_day", F.col("sequenced_at").alias("mark"))
+        earlier = f"{out_dir}/mark/v={batch_id - 1}"
+        if batch_id > 0 and _exists(spark, earlier):
+            marks = marks.unionByName(spark.read.schema("mark timestamp").parquet(earlier).select(before_all.alias("_day"), "mark"))
+        current = f"{out_dir}/mark/v={batch_id}"
+        marks.groupBy("_day").agg(F.max("mark").alias("mark")).coalesce(1).write.mode("overwrite").parquet(current)
+
+        def before(window):
+            return window.rowsBetween(Window.unboundedPreceding, -1)
+
+        # One row per day: a short list.
+        days = spark.read.schema("_day bigint, mark timestamp").parquet(current).select(
+            "_day", F.max("mark").over(before(Window.orderBy("_day"))).alias("_earlier_days")
+        )
+        same_day = F.max("sequenced_at").over(before(Window.partitionBy("_day").orderBy("uploaded_at", "file_name")))
+        marked = rows.withColumn("_same_day", same_day).join(F.broadcast(days), "_day")
+        mark = F.greatest("_same_day", "_earlier_days")
+        marked.where(mark.isNull() | (F.col("sequenced_at") >= mark - lateness)).select(
             "study_id",
             F.window("sequenced_at", f"{width_days} days").start.alias("window_start"),
             "biospecimen_id",
             "file_name",
         ).write.mode("overwrite").parquet(f"{out_dir}/kept/batch_id={batch_id}")
-        mark = rows.agg(F.max("sequenced_at").alias("m")).first()["m"]
-        new_mark = max([m for m in (mark, prev_mark) if m is not None], default=None)
-        spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("overwrite").parquet(
-            f"{out_dir}/mark/v={batch_id}"
-        )
 
     return _run(manifest_stream.writeStream.foreachBatch(handle), checkpoint_dir, available_now)
 

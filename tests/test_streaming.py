@@ -72,6 +72,23 @@ def test_upload_windows_drop_late_rows_whatever_the_batching(spark):
         assert _windows(spark, os.path.join(out, "w")) == want
 
 
+def test_upload_windows_order_the_uploads_of_one_day(spark):
+    # Made-up uploads of one day, and one of the day before, listed out of order.
+    hour = dt.timedelta(hours=1)
+    first = _at(2025, 6, 5)
+    rows = [
+        ("f4", "S1", "B4", _at(2025, 1, 8), first + 2 * hour),  # after f3: late
+        ("f3", "S1", "B3", _at(2025, 6, 1), first + hour),
+        ("f2", "S1", "B2", _at(2025, 1, 7), first),  # before f3: kept
+        ("f1", "S1", "B1", _at(2025, 1, 6), first - 24 * hour),
+    ]
+    want = _expected(rows)
+    assert sum(n for n, _ in want.values()) == 3
+    out = tempfile.mkdtemp(prefix="windows-")
+    U.upload_windows(_stage(spark, rows, 4), os.path.join(out, "w"), os.path.join(out, "ckpt"))
+    assert _windows(spark, os.path.join(out, "w")) == want
+
+
 def test_upload_windows_restart_gives_same_result(spark):
     rows = _manifest_rows()
     out = tempfile.mkdtemp(prefix="windows-")
